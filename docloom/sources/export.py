@@ -65,22 +65,29 @@ def document_fields(docs: DataFrame) -> DataFrame:
 
 
 def with_kinds(df: DataFrame, fields: list[str], doc: str = "doc") -> DataFrame:
-    """Add ``v__<field>`` (the value) and ``k__<field>`` (its kind) for top-level fields.
+    """Add ``v__<i>`` (the value) and ``k__<i>`` (its kind) for each listed top-level field.
 
-    Each kind is computed once in its own projection and then referenced by
-    the decoders, which keeps the generated code small.
+    Columns are numbered by the field's position in ``fields``, since keys
+    may differ only in case.  Each kind is computed once in its own
+    projection and then referenced by the decoders, which keeps the generated
+    code small.
     """
-    values = [xj.get(F.col(doc), f'$["{f}"]').alias(f"v__{f}") for f in fields]
+    values = [xj.get(F.col(doc), "$" + _path_key(f)).alias(f"v__{i}") for i, f in enumerate(fields)]
     with_values = df.select("*", *values)
-    kinds = [xj.value_kind(F.col(f"v__{f}")).alias(f"k__{f}") for f in fields]
+    kinds = [xj.value_kind(F.col(f"v__{i}")).alias(f"k__{i}") for i in range(len(fields))]
     return with_values.select("*", *kinds)
 
 
+def _path_key(field: str) -> str:
+    """A variant path step for any key: ``["key"]`` with quotes and backslashes escaped."""
+    return '["' + field.replace("\\", "\\\\").replace('"', '\\"') + '"]'
+
+
 def with_id_text(docs: DataFrame) -> DataFrame:
     """Add ``_id`` as text and ``id_kind`` from the document's ``_id`` field."""
     withk = with_kinds(docs, ["_id"])
-    text, kind = xj.id_text(F.col("v___id"), F.col("k___id"))
-    return withk.select("*", text.alias("_id"), kind.alias("id_kind")).drop("v___id", "k___id")
+    text, kind = xj.id_text(F.col("v__0"), F.col("k__0"))
+    return withk.select("*", text.alias("_id"), kind.alias("id_kind")).drop("v__0", "k__0")
 
 
 def id_to_string(lines: DataFrame) -> DataFrame:
@@ -246,7 +253,8 @@ def decode_documents(docs: DataFrame) -> DataFrame:
     d = with_kinds(docs, DECODED_FIELDS)
 
     def vk(f):
-        return F.col(f"v__{f}"), F.col(f"k__{f}")
+        i = DECODED_FIELDS.index(f)
+        return F.col(f"v__{i}"), F.col(f"k__{i}")
 
     keep = [c for c in docs.columns if c not in ("doc", "_id")]
     id_text, _ = xj.id_text(*vk("_id"))
