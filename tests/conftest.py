@@ -51,3 +51,9 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def sf01_or_001(data_root) -> str:
+    """The larger scale when it holds enough labelled users for a held-out split."""
+    return f"{data_root}/sf0.1"
