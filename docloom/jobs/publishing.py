@@ -15,7 +15,7 @@ from docloom.operators.documents import latest_documents
 from docloom.plans import catalog, checks, ingest, merge, publish, sinks
 from docloom.plans.verify import verify_load as verify_tables
 from docloom.session import fresh_dir, fresh_name
-from docloom.sources.tables import read_table
+from docloom.sources.tables import read_table, spread
 
 PROJECT_TABLES = [
     "convo_export", "convo_docs", "convo_changes", "user_profiles",
@@ -177,13 +177,14 @@ def partitioned_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw conversation export end to end and return the load report."""
     ns, root = _workspace(spark, "ingest")
-    return ingest.ingest_collection(spark, read_table(spark, data_dir, "convo_export"), ns, "conversations", root)
+    lines = spread(read_table(spark, data_dir, "convo_export"))
+    return ingest.ingest_collection(spark, lines, ns, "conversations", root)
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export's documents and return the quarantine of rejected lines."""
     ns, root = _workspace(spark, "quarantine")
-    lines = read_table(spark, data_dir, "convo_export")
+    lines = spread(read_table(spark, data_dir, "convo_export"))
     ingest.load_with_quarantine(spark, lines, ns, "conversations", "rejected_lines", root)
     return spark.table(catalog.qualified(ns, "rejected_lines"))
 

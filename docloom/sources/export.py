@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docloom.functions import extjson as xj
-from docloom.functions.text import strip
+from docloom.functions.text import SPACE
 
 BLANK, MALFORMED, NOT_OBJECT, DOCUMENT = "blank", "malformed", "not_object", "document"
 
@@ -40,10 +40,15 @@ def classify_lines(lines: DataFrame, body: str = "body") -> DataFrame:
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
     first = xj.get(wrapped, "$[0]")
     second = xj.get(wrapped, "$[1]")
+    # Anchored tests look only at the leading characters of a line: a blank
+    # line is white space throughout, and a line that parses as one value is
+    # an object exactly when its first non-space character is "{".
+    blank = F.col(body).rlike(f"^{SPACE}*$")
+    opens_object = F.col(body).rlike(f"^{SPACE}*\\{{")
     kind = (
-        F.when(strip(F.col(body)) == "", F.lit(BLANK))
+        F.when(blank, F.lit(BLANK))
         .when(wrapped.isNull() | first.isNull() | second.isNotNull(), F.lit(MALFORMED))
-        .when(~F.schema_of_variant(first).startswith("OBJECT"), F.lit(NOT_OBJECT))
+        .when(~opens_object, F.lit(NOT_OBJECT))
         .otherwise(F.lit(DOCUMENT))
     )
     return lines.withColumn("_first", first).withColumn("line_kind", kind).withColumn(
