@@ -20,7 +20,8 @@ from docloom.operators.documents import LATEST_DOCUMENTS_SQL
 # new segment.
 SEGMENT_GAP_MICROS = 30 * 60 * 1_000_000
 
-# SQL references for the reports below; TRIM_LOWER is how they normalise labels.
+# The same results stated in SQL, used to test the reports below; TRIM_LOWER is
+# how they normalise labels.
 TRIM_LOWER = "lower(regexp_replace({0}, '^\\s+|\\s+$', '', 'g'))"
 
 FLATTEN_MESSAGES_SQL = f"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Highest version per _id, as a SQL reference for the latest-version operators.
+# Highest version per _id stated in SQL, used to test the latest-version operators.
 LATEST_DOCUMENTS_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY _id ORDER BY version DESC) AS rn

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docloom.functions.text import norm, norm_upper
 
-# SQL references for the reports below.
+# The same results stated in SQL, used to test the reports below.
 LATEST_USER_PROFILE_SQL = """
 SELECT user_id, tenant_id, plan,
        upper(regexp_replace(country, '^\\s+|\\s+$', '', 'g')) AS country,

@@ -115,8 +115,13 @@ def infer_document_schema(docs: DataFrame) -> str:
 
 def column_type(kinds) -> F.Column:
     """Column type chosen for a set of observed kinds (an array column)."""
-    has = lambda k: F.array_contains(kinds, k)
-    only = lambda *ks: F.size(F.array_except(kinds, F.array(*[F.lit(k) for k in ks]))) == 0
+
+    def has(k):
+        return F.array_contains(kinds, k)
+
+    def only(*ks):
+        return F.size(F.array_except(kinds, F.array(*[F.lit(k) for k in ks]))) == 0
+
     return (
         F.when(has("oid"), "string")
         .when(F.size(kinds) == 0, "string")

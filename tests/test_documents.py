@@ -1,4 +1,4 @@
-"""Reports over the typed conversations, compared with reference SQL."""
+"""Reports over the typed conversations, compared with the same results stated in SQL."""
 
 from __future__ import annotations
 
@@ -33,6 +33,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, scale, job, sql):
+def test_matches_sql(spark, data_root, scale, job, sql):
     data_dir = f"{data_root}/{scale}"
     assert_same(job(spark, data_dir), data_dir, sql)
