@@ -5,9 +5,10 @@
                                             no:  namespace, publish (with
     fallback) -> CSV preview of the table -> reconcile table with documents
 
-Returns one report row.  The source is scanned for the counts and the type
-inference (two small aggregations), written once, and read again only by the
-row-for-row reconciliation.
+Returns one report row.  The source is parsed once: the classified lines are
+checkpointed to the shared checkpoint folder, so the counts, the inference,
+the write and the reconciliation all see one consistent snapshot of a source
+that may change while the load runs, and none of them parses it again.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from docloom.plans.catalog import create_namespace, qualified
 from docloom.plans.publish import publish_with_fallback
 from docloom.plans.sinks import csv_preview, empty_marker
 from docloom.plans.verify import verify_load
+from docloom.session import shared_root
 from docloom.sources import export
 
 REPORT_SCHEMA = (
@@ -80,7 +82,8 @@ def ingest_collection(
     """Load export ``lines`` (``body`` column) into ``namespace.table`` and report."""
     name = qualified(namespace, table)
     base = f"{warehouse.rstrip('/')}/{namespace}/{table}"
-    classified = export.classify_lines(lines)
+    shared_root(spark)
+    classified = export.classify_lines(lines).select("line_kind", "doc").checkpoint()
     counts = classified.agg(
         F.count(F.lit(1)).alias("source"),
         F.count(F.when(F.col("line_kind") == export.BLANK, 1)).alias("blank"),
@@ -91,7 +94,7 @@ def ingest_collection(
     field_types = {}
     if counts["docs"]:
         field_types = {
-            r["field"]: r["type"] for r in export.infer_schema(lines).select("field", "type").collect()
+            r["field"]: r["type"] for r in export.infer_field_types(docs).collect()
         }
     if not counts["docs"] or not field_types:
         empty_marker(spark, f"{base}/_job_marker")

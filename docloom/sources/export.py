@@ -140,7 +140,12 @@ def column_type(kinds) -> F.Column:
 
 def infer_schema(lines: DataFrame) -> DataFrame:
     """Per top-level key: chosen column type, sorted observed kinds, presence and null counts."""
-    fields = document_fields(document_lines(lines))
+    return infer_field_types(document_lines(lines))
+
+
+def infer_field_types(docs: DataFrame) -> DataFrame:
+    """``infer_schema`` over already parsed documents (a ``doc`` column)."""
+    fields = document_fields(docs)
     per_field = fields.groupBy("field").agg(
         F.array_sort(F.collect_set("kind")).alias("observed_types"),
         F.count(F.lit(1)).alias("docs_present"),
