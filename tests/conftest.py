@@ -54,6 +54,6 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sf01_or_001(data_root) -> str:
-    """The larger scale when it holds enough labelled users for a held-out split."""
+def sf01(data_root) -> str:
+    """The largest scale: enough labelled users for a held-out split."""
     return f"{data_root}/sf0.1"

@@ -87,8 +87,8 @@ def test_kmeans_fixed_point_laws(spark, sf001):
     assert np.all(d[np.arange(len(c)), c] <= d.min(axis=1) + 1e-6)
 
 
-def test_classifier_predicts_every_user_and_beats_majority(spark, sf01_or_001):
-    out = jobs.segment_classifier(spark, sf01_or_001)
+def test_classifier_predicts_every_user_and_beats_majority(spark, sf01):
+    out = jobs.segment_classifier(spark, sf01)
     users = out.count()
     assert users == out.select("user_id").distinct().count()
     assert out.filter("segment IS NULL").count() == 0
