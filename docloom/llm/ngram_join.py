@@ -6,10 +6,13 @@ first few of each set under *any* global order of the shingles, so the join:
 
 1. counts shingles in a sketch of fixed size and orders them rarest first, in
    two independent ways, which keeps widespread passages out of the prefixes;
-2. compares each prefix bucket's least edited document with the others and
-   merges what links, so a group of copies costs one comparison per copy;
-3. pairs the documents of a bucket that are still apart, keeps the pairs found
-   under both orders, and verifies those on the full sets.
+2. buckets the documents by their first shingles under one order, compares each
+   bucket's least edited document with the others and merges what links, so a
+   group of copies costs one comparison per copy;
+3. pairs the documents of a bucket that are still apart.
+
+Candidates from steps 2 and 3 must also share a first shingle under the other
+order; only those that pass both filters are verified on their full sets.
 
 Step 3 makes the result exact whatever step 2 merged.  Pairs of documents that
 step 2 has connected are not compared again.
@@ -44,6 +47,24 @@ def _slots(tokens: np.ndarray, order: int) -> np.ndarray:
     return (mix(tokens ^ _SEEDS[order]) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
 
+def _ordered(tokens: np.ndarray, rarity: np.ndarray, order: int) -> np.ndarray:
+    """A set's shingles under one of the two global orders, rarest first."""
+    rank = (rarity[order][_slots(tokens, order)].astype(np.uint64) << np.uint64(32)) | (
+        mix(tokens + _SEEDS[order]) >> np.uint64(32))
+    return tokens[np.argsort(rank, kind="stable")]
+
+
+def _first(n: int, threshold: int) -> int:
+    """How many of a set's ``n`` shingles must hold one of any linked set's first ones."""
+    return n - (threshold * n + 99) // 100 + 1
+
+
+def _common(x: np.ndarray, y: np.ndarray) -> int:
+    both = np.concatenate([x, y])
+    both.sort()
+    return int((both[1:] == both[:-1]).sum())
+
+
 def _profiles(docs: DataFrame, size: int) -> DataFrame:
     """One row per document (doc_id, n, digest), and one per task with its share of the sketch."""
 
@@ -72,10 +93,9 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _postings(docs: DataFrame, sketch, size: int, threshold: int) -> DataFrame:
-    """Prefix shingles of every document under both orders: (token, doc, n, place).
+    """First shingles of every document: (token, doc, n, place).
 
-    The token's lowest bit names the order.  A task posts a set that it has
-    seen before only once.
+    A task posts a set that it has seen before only once.
     """
 
     def run(batches):
@@ -89,15 +109,11 @@ def _postings(docs: DataFrame, sketch, size: int, threshold: int) -> DataFrame:
                 if not n or doc_id is None or key in posted:
                     continue
                 posted.add(key)
-                keep = n - (threshold * n + 99) // 100 + 1
-                for order in (0, 1):
-                    rank = (rarity[order][_slots(tokens, order)].astype(np.uint64) << np.uint64(32)) | (
-                        mix(tokens + _SEEDS[order]) >> np.uint64(32))
-                    first = tokens[np.argsort(rank, kind="stable")[:keep]]
-                    tokens_out.append((first & ~np.uint64(1)) | np.uint64(order))
-                    ids.append(np.full(keep, doc_id))
-                    counts.append(np.full(keep, n, np.int32))
-                    places.append(np.arange(keep, dtype=np.int32))
+                keep = _first(n, threshold)
+                tokens_out.append(_ordered(tokens, rarity, 0)[:keep])
+                ids.append(np.full(keep, doc_id))
+                counts.append(np.full(keep, n, np.int32))
+                places.append(np.arange(keep, dtype=np.int32))
             if ids:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(tokens_out).view(np.int64)), pa.array(np.concatenate(ids)),
@@ -118,8 +134,8 @@ def _id_slots(ids: np.ndarray) -> np.ndarray:
     return (mix(ids.astype(np.int64).view(np.uint64)) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, size: int, threshold: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+def _verified(docs: DataFrame, pairs: DataFrame, rarity, size: int, threshold: int) -> DataFrame:
+    """The pairs (a, b) that pass the second order's filter and whose full sets are similar enough."""
     spark = docs.sparkSession
 
     def mark(frames):
@@ -141,7 +157,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, size: int, threshold: int) -> D
             batch = batch.filter(pa.array(bits[_id_slots(ids.fill_null(0).to_numpy())] & ids.is_valid().to_numpy(False)))
             got = list(_document_sets(batch, size))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([i for i, _ in got], pa.int64()), pa.array([s.tobytes() for _, s in got], pa.binary())],
+                [pa.array([i for i, _ in got], pa.int64()), pa.array([_ordered(s, rarity.value, 1).tobytes() for _, s in got], pa.binary())],
                 ["id", "tokens"])
 
     def similar(frames):
@@ -149,10 +165,9 @@ def _verified(docs: DataFrame, pairs: DataFrame, size: int, threshold: int) -> D
             keep = []
             for x, y in zip(f["x"], f["y"], strict=True):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = np.concatenate([x, y])
-                both.sort()
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= threshold * (len(both) - shared))
+                near = _common(x[:_first(len(x), threshold)], y[:_first(len(y), threshold)]) > 0
+                shared = _common(x, y) if near else 0
+                keep.append(near and 100 * shared >= threshold * (len(x) + len(y) - shared))
             yield f.loc[keep, ["a", "b"]]
 
     table = docs.select("doc_id", "text").mapInArrow(sets, "id long, tokens binary")
@@ -188,11 +203,11 @@ def jaccard_components(docs: DataFrame, size: int = 5, threshold: int = 80) -> D
     reps = named.where("n > 0").select(F.col("doc_id").alias("doc"), "rep").distinct()
     buckets = settle(shared.join(reps, "doc").groupBy("token", "rep").agg(F.first("n").alias("n"), F.first("place").alias("place")))
 
-    heads = buckets.where("token % 2 = 0").groupBy("token").agg(F.min(F.struct("place", "rep", "n")).alias("h"))
+    heads = buckets.groupBy("token").agg(F.min(F.struct("place", "rep", "n")).alias("h"))
     stars = (buckets.alias("m").join(heads.select("token", "h.*").alias("h"), "token")
              .where(F.col("m.rep") != F.col("h.rep")).where(_may_link("m", "h", threshold))
              .select(F.col("h.rep").alias("a"), F.col("m.rep").alias("b")).distinct())
-    links = settle(_verified(docs, settle(stars), size, threshold))
+    links = settle(_verified(docs, settle(stars), rarity, size, threshold))
     joined = connected_components(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
 
     parts = buckets.join(joined.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
@@ -201,10 +216,8 @@ def jaccard_components(docs: DataFrame, size: int = 5, threshold: int = 80) -> D
     parts = settle(parts.join(mixed, "token").select("token", "rep", "n", "place", "part"))
     apart = (parts.alias("a").join(parts.alias("b"), "token")
              .where("a.rep < b.rep and a.part <> b.part").where(_may_link("a", "b", threshold))
-             .groupBy(F.col("a.rep").alias("a"), F.col("b.rep").alias("b"))
-             .agg(F.bit_or(F.expr("shiftleft(1, cast(token & 1 as int))")).alias("orders"))
-             .where("orders = 3").select("a", "b"))
-    more = _verified(docs, settle(apart), size, threshold)
+             .select(F.col("a.rep").alias("a"), F.col("b.rep").alias("b")).distinct())
+    more = _verified(docs, settle(apart), rarity, size, threshold)
     joined = connected_components(settle(links.unionByName(more)).select(F.col("a").alias("u"), F.col("b").alias("v")))
     return (named.join(joined.withColumnRenamed("node", "rep"), "rep", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "rep").alias("component_id")))
