@@ -147,7 +147,8 @@ def _verified(docs: DataFrame, pairs: DataFrame, rarity, size: int, threshold: i
 
     # a filter of fixed size spares shingling and moving the texts that no pair names
     marked = (pairs.mapInPandas(mark, "bits binary").rdd
-              .map(lambda r: np.frombuffer(r.bits, np.uint8)).treeReduce(np.bitwise_or, 3))
+              .map(lambda r: np.frombuffer(r.bits, np.uint8))
+              .treeAggregate(np.zeros(1 << FILTER_BITS - 3, np.uint8), np.bitwise_or, np.bitwise_or, 3))
     wanted = spark.sparkContext.broadcast(marked)
 
     def sets(batches):
@@ -192,7 +193,8 @@ def jaccard_components(docs: DataFrame, size: int = 5, threshold: int = 80) -> D
     spark = docs.sparkSession
     profiles = settle(_profiles(docs, size))
     sketch = (profiles.where("sketch is not null").select("sketch").rdd
-              .map(lambda r: np.frombuffer(r.sketch, np.uint32)).treeReduce(np.add, 3))
+              .map(lambda r: np.frombuffer(r.sketch, np.uint32))
+              .treeAggregate(np.zeros(2 << SKETCH_BITS, np.int64), np.add, np.add, 3))
     rarity = spark.sparkContext.broadcast(sketch.reshape(2, -1))
     rows = profiles.where("sketch is null").select("doc_id", "n", "digest")
     copies = rows.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("rep"))
@@ -220,4 +222,4 @@ def jaccard_components(docs: DataFrame, size: int = 5, threshold: int = 80) -> D
     more = _verified(docs, settle(apart), rarity, size, threshold)
     joined = connected_components(settle(links.unionByName(more)).select(F.col("a").alias("u"), F.col("b").alias("v")))
     return (named.join(joined.withColumnRenamed("node", "rep"), "rep", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "rep").alias("component_id")))
+            .select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "rep")).alias("component_id")))

@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from math import exp, log, log1p
 
@@ -123,6 +124,11 @@ class Restorer:
         return out
 
 
+def _strings(values: Iterable[str]) -> pd.Series:
+    """A plain column; pandas' own string columns can come in chunks, which Arrow structs don't take."""
+    return pd.Series(list(values), dtype=object)
+
+
 def _grams(word: str) -> set[str]:
     word = f"<{word}>"
     return {word} | {word[k:k + n] for n in (4, 5, 6) for k in range(len(word) - n + 1)}
@@ -194,7 +200,7 @@ def train_toxicity(examples: DataFrame, most: int = 6000, features: int = 400) -
                         w = f"^^{w}$"
                         for k in range(2, len(w)):
                             seen[w[k - 2:k + 1]] += n
-        yield pd.DataFrame({"gram": list(seen), "n": array("d", seen.values())})
+        yield pd.DataFrame({"gram": _strings(seen), "n": array("d", seen.values())})
 
     grams = rows.mapInPandas(letters, "gram string, n double").groupBy("gram").agg(F.sum("n").alias("n")).collect()
     counts: dict[str, float] = defaultdict(float)
@@ -209,7 +215,7 @@ def train_toxicity(examples: DataFrame, most: int = 6000, features: int = 400) -
                 seen: Counter = Counter()
                 for text in part["text"]:
                     seen.update(list(restorer.words(text)))
-                yield pd.DataFrame({"word": list(seen), "toxic": int(toxic), "n": list(seen.values())})
+                yield pd.DataFrame({"word": _strings(seen), "toxic": int(toxic), "n": list(seen.values())})
 
     def parts(frames):
         for f in frames:
@@ -219,7 +225,7 @@ def train_toxicity(examples: DataFrame, most: int = 6000, features: int = 400) -
                     if a:
                         bad[g] += a
                     good[g] += b
-            yield pd.DataFrame({"part": list(good), "bad": [bad[g] for g in good], "good": list(good.values())})
+            yield pd.DataFrame({"part": _strings(good), "bad": [bad[g] for g in good], "good": list(good.values())})
 
     sizes = {bool(r[0]): r[1] for r in rows.groupBy("toxic").count().collect()}
     n_bad, n_good = sizes.get(True, 0), sizes.get(False, 0)

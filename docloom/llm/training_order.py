@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,14 +51,15 @@ def _ranks(path: str | None) -> dict[bytes, int]:
 
 def write_training_order(docs: DataFrame, folder: str, length: int = 1024, per_shard: int = 4096, key: int = 1,
                          ranks_path: str | None = None) -> DataFrame:
-    """Tokenize every text and write its sequences to shards under ``folder``.
+    """Tokenize all texts, pack them into sequences and write these to shards under ``folder``.
 
     ``docs`` needs ``doc_id`` and ``text``; ``folder`` must be shared storage.
-    A text becomes sequences of ``length`` ids (unsigned 16-bit, little-endian),
-    closed and filled up by the end-of-text id, which is the number of ranks.
-    Returns one row per sequence: slot, shard, byte_offset, doc_id, part (from 0
-    within the text) and n_tokens (without filling).  Null and empty texts give
-    one sequence with only the end.  Rows that repeat a doc_id are all written.
+    The texts of an input partition, each closed by the end-of-text id (the
+    number of ranks), run on into sequences of ``length`` ids (unsigned 16-bit,
+    little-endian); its last sequence is filled up with that id.
+    Returns one row per sequence: slot, shard, byte_offset, doc_ids (of the
+    texts that it has a part of) and n_tokens (without filling).  Null and
+    empty texts are only an end.  Rows that repeat a doc_id are all written.
     A lost task writes its shard again under another name and then moves it, so
     readers never see half a shard.
     """
@@ -67,44 +69,61 @@ def write_training_order(docs: DataFrame, folder: str, length: int = 1024, per_s
     shared = spark.sparkContext.broadcast(ranks)
     ready: list = []
 
-    def encode(batches):
+    def pack(batches):
         import tiktoken
 
         if not ready:
             ready.append(tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={}))
+        cell, done, rest, owners = TaskContext.get().partitionId(), 0, np.zeros(0, "<u2"), []
+
+        def sequences(ids, ends, last=False):
+            """Cut ``ids``, where document k ends before ``ends[k]``, and keep what is left over."""
+            nonlocal done, rest, owners
+            starts = [0, *ends[:-1]]
+            rows, low = [], 0
+            for at in range(0, len(ids) if last else len(ids) - length + 1, length):
+                while ends[low] <= at:
+                    low += 1
+                high = low
+                while high < len(ends) and starts[high] < at + length:
+                    high += 1
+                rows.append((owners[low:high], ids[at:at + length].tobytes()))
+            cut = len(rows) * length
+            owners = [o for o, e in zip(owners, ends, strict=True) if e > cut]
+            left, rest = [e - cut for e in ends if e > cut], ids[cut:]
+            done += len(rows)
+            return left, pa.RecordBatch.from_arrays(
+                [pa.array([cell] * len(rows), pa.int64()), pa.array(range(done - len(rows), done), pa.int64()),
+                 pa.array([r[0] for r in rows], pa.list_(pa.int64())), pa.array([r[1] for r in rows], pa.binary())],
+                ["cell", "inside", "doc_ids", "ids"])
+
+        left: list[int] = []
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                found = [np.array([*ready[0].encode_ordinary(t or ""), end], "<u2").tobytes() for t in part.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "ids"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    staged = f"{folder}/tokens"
-    docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids binary").withColumn(
-        "row", F.monotonically_increasing_id()).write.parquet(staged)
-    tokens = spark.read.parquet(staged).withColumn("cell", F.shiftright("row", 10))
-    # number the sequences: totals of small cells first, then the rows within each cell
-    count = F.ceil(F.length("ids") / (2 * length)).cast("long")
-    cells = settle(tokens.groupBy("cell").agg(F.sum(count).alias("n")).withColumn("range", F.shiftright("cell", 12)))
-    size = int(cells.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
-    earlier = lambda *by: (Window.partitionBy(*by[:-1]) if by[:-1] else Window.partitionBy(F.lit(0))).orderBy(by[-1]).rowsBetween(
-        Window.unboundedPreceding, -1)
-    ranges = cells.groupBy("range").agg(F.sum("n").alias("n")).select(
-        "range", F.coalesce(F.sum("n").over(earlier("range")), F.lit(0)).alias("before"))
-    starts = cells.join(ranges, "range").select(
-        "cell", (F.col("before") + F.coalesce(F.sum("n").over(earlier("range", "cell")), F.lit(0))).alias("first"))
-    own = tokens.select("row", "cell", count.alias("n")).withColumn("inside", F.coalesce(F.sum("n").over(earlier("cell", "row")), F.lit(0)))
-    numbered = own.join(starts, "cell").select("row", (F.col("first") + F.col("inside")).alias("first"))
+                found = [ready[0].encode_ordinary(t or "") + [end] for t in part.column("text").to_pylist()]
+                owners += part.column("doc_id").to_pylist()
+                ends = [*left, *(len(rest) + np.cumsum([len(f) for f in found])).tolist()]
+                left, out = sequences(np.concatenate([rest, *(np.array(f, "<u2") for f in found)]), ends)
+                yield out
+        if left:
+            yield sequences(rest, left, last=True)[1]
+
+    staged = f"{folder}/sequences"
+    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        pack, "cell long, inside long, doc_ids array<long>, ids binary").write.option("compression", "zstd").parquet(staged)
+    packed = spark.read.parquet(staged)
+    # one row per input partition says where the numbers of its sequences begin
+    cells = packed.groupBy("cell").agg(F.count("*").alias("n"))
+    starts = settle(cells.select("cell", "n", (F.sum("n").over(Window.orderBy("cell")) - F.col("n")).alias("first")))
+    size = int(starts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
 
     @F.pandas_udf("long")
     def slot(numbers: pd.Series) -> pd.Series:
         return pd.Series(permuted(numbers.to_numpy(), size, key))
 
-    cut = (tokens.join(numbered, "row").withColumn("n", count)
-           .select("doc_id", "ids", "first", F.explode(F.expr("sequence(0L, n - 1L)")).alias("part"))
-           .select("doc_id", "part", (F.col("first") + F.col("part")).alias("number"),
-                   F.expr(f"substring(ids, cast(part * {2 * length} + 1 as int), {2 * length})").alias("ids"))
-           .withColumn("slot", slot("number")).withColumn("shard", F.expr(f"slot div {per_shard}")))
+    cut = (packed.join(F.broadcast(starts.select("cell", "first")), "cell")
+           .withColumn("slot", slot(F.col("first") + F.col("inside"))).withColumn("shard", F.expr(f"slot div {per_shard}")))
     placed = cut.repartitionByRange("shard").sortWithinPartitions("slot")
     fill = np.full(1, end, "<u2").tobytes()
 
@@ -127,13 +146,13 @@ def write_training_order(docs: DataFrame, folder: str, length: int = 1024, per_s
                 out.write(ids + fill * (length - len(ids) // 2))
             slots = batch.column("slot").to_numpy()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("slot"), batch.column("shard"), pa.array(slots % per_shard * 2 * length), batch.column("doc_id"),
-                 batch.column("part"), pa.array([len(x) // 2 for x in batch.column("ids").to_pylist()], pa.int64())],
-                ["slot", "shard", "byte_offset", "doc_id", "part", "n_tokens"])
+                [batch.column("slot"), batch.column("shard"), pa.array(slots % per_shard * 2 * length), batch.column("doc_ids"),
+                 pa.array([len(x) // 2 for x in batch.column("ids").to_pylist()], pa.int64())],
+                ["slot", "shard", "byte_offset", "doc_ids", "n_tokens"])
         close()
 
-    return settle(placed.select("slot", "shard", "doc_id", "part", "ids").mapInArrow(
-        write, f"slot long, shard long, byte_offset long, doc_id {kind}, part long, n_tokens long"))
+    return settle(placed.select("slot", "shard", "doc_ids", "ids").mapInArrow(
+        write, "slot long, shard long, byte_offset long, doc_ids array<long>, n_tokens long"))
 
 
 def read_slots(folder: str, first: int, count: int, length: int = 1024, per_shard: int = 4096) -> np.ndarray:
