@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unicodedata import category
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 # to U+001F and U+0085, and every Unicode space separator (category Z).  This
 # is the set that splits words and trims edges throughout the library.
 SPACE = r"[\s\x0B\x1C-\x1F\x85\p{Z}]"
+SPACE_CHARS = "".join(c for c in map(chr, range(0x3001)) if c in "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85" or category(c)[0] == "Z")
 EDGE_SPACE = rf"^{SPACE}+|{SPACE}+$"
 
 

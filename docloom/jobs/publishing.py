@@ -15,7 +15,7 @@ from docloom.operators.documents import latest_documents
 from docloom.plans import catalog, checks, ingest, merge, publish, sinks
 from docloom.plans.verify import verify_load as verify_tables
 from docloom.session import fresh_dir, fresh_name
-from docloom.sources.tables import read_table, spread
+from docloom.sources.tables import read_table
 
 PROJECT_TABLES = [
     "convo_export", "convo_docs", "convo_changes", "user_profiles",
@@ -177,14 +177,14 @@ def partitioned_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw conversation export end to end and return the load report."""
     ns, root = _workspace(spark, "ingest")
-    lines = spread(read_table(spark, data_dir, "convo_export"))
+    lines = read_table(spark, data_dir, "convo_export")
     return ingest.ingest_collection(spark, lines, ns, "conversations", root)
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export's documents and return the quarantine of rejected lines."""
     ns, root = _workspace(spark, "quarantine")
-    lines = spread(read_table(spark, data_dir, "convo_export"))
+    lines = read_table(spark, data_dir, "convo_export")
     ingest.load_with_quarantine(spark, lines, ns, "conversations", "rejected_lines", root)
     return spark.table(catalog.qualified(ns, "rejected_lines"))
 
@@ -236,3 +236,23 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load change events day by day of arrival and report each run."""
     target = f"{fresh_dir(spark, 'incremental')}/convo_changes"
     return merge.incremental_load(spark, read_table(spark, data_dir, "convo_changes"), target)
+
+
+def ingest_typed_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the typed conversations end to end where an earlier empty load left its marker."""
+    ns, root = _workspace(spark, "typed")
+    docs = read_table(spark, data_dir, "convo_docs")
+    ingest.ingest_typed(spark, docs.limit(0), ns, "conversations", root)
+    return ingest.ingest_typed(spark, docs, ns, "conversations", root)
+
+
+def list_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish tables in three new namespaces, one left empty, and list what the catalog holds of them."""
+    spaces = {}
+    for space, names in {"raw": ("convo_export", "convo_docs"), "typed": ("convo_docs", "user_profiles"), "spare": ()}.items():
+        ns, root = _workspace(spark, space)
+        spaces[ns] = space
+        for name in names:
+            _publish(spark, data_dir, name, ns, root)
+    found = catalog.list_catalog(spark).where(F.col("namespace").isin(*spaces))
+    return found.select(F.create_map(*[F.lit(x) for pair in spaces.items() for x in pair])[F.col("namespace")].alias("namespace"), "table_name")

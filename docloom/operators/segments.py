@@ -48,7 +48,7 @@ def standardised(features: DataFrame) -> DataFrame:
     return joined.select("user_id", *cols)
 
 
-def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 11, max_iter: int = 200) -> DataFrame:
+def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
     """Assign every user to one of ``k`` clusters and give the distance to its centroid.
 
     Lloyd iterations run until assignments stop changing, so every centroid
@@ -61,7 +61,7 @@ def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 11, max_iter: i
                    predictionCol="cluster").fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = _assign(z, centers)
-    for _ in range(max_iter):
+    while True:
         means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in FEATURES]).collect()
         new_centers = [list(c) for c in centers]
         for r in means:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.operators.documents import first_rows
-from docloom.session import check_name
+from docloom.session import check_name, fresh_name, quoted
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +44,20 @@ def list_namespaces(spark: SparkSession) -> DataFrame:
     return spark.sql("SHOW NAMESPACES")
 
 
+def list_catalog(spark: SparkSession) -> DataFrame:
+    """Every namespace with its tables, one row each; a namespace without tables has a null name.
+
+    The list of namespaces is catalog metadata and is read on the driver.
+    """
+    names = [r[0] for r in list_namespaces(spark).collect()]
+    tables = [list_tables(spark, n).select(F.lit(n).alias("namespace"), "table_name") for n in names]
+    found = tables[0]
+    for more in tables[1:]:
+        found = found.unionByName(more)
+    every = spark.createDataFrame([(n,) for n in names], "namespace STRING")
+    return every.join(found, "namespace", "left")
+
+
 def list_tables(spark: SparkSession, namespace: str) -> DataFrame:
     """Tables of a namespace, temporary views left out."""
     rows = spark.sql("SHOW TABLES IN IDENTIFIER(:ns)", args={"ns": check_name(namespace)})
@@ -52,8 +66,9 @@ def list_tables(spark: SparkSession, namespace: str) -> DataFrame:
     )
 
 
-def table_exists(spark: SparkSession, table: str) -> bool:
-    return spark.catalog.tableExists(table)
+def _rename(spark: SparkSession, table: str, to: str) -> None:
+    name = lambda t: ".".join(map(quoted, t.split(".")))
+    spark.sql(f"ALTER TABLE {name(table)} RENAME TO {name(to)}")
 
 
 def register_table(
@@ -81,11 +96,20 @@ def register_table(
             if partitioned:
                 spark.catalog.recoverPartitions(table)
             return
-    if exists:
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": table})
-    spark.catalog.createTable(table, path=path, source="parquet")
+    # the new table exists in full before the old one gives up its name
+    fresh = f"{table}_{fresh_name('new')}" if exists else table
+    spark.catalog.createTable(fresh, path=path, source="parquet")
     if partitioned:
-        spark.catalog.recoverPartitions(table)
+        spark.catalog.recoverPartitions(fresh)
+    if exists:
+        old = f"{table}_{fresh_name('old')}"
+        _rename(spark, table, old)
+        try:
+            _rename(spark, fresh, table)
+        except Exception:
+            _rename(spark, old, table)
+            raise
+        spark.sql("DROP TABLE IDENTIFIER(:t)", args={"t": old})
 
 
 def run_sql(spark: SparkSession, sql: str, args: dict | None = None) -> DataFrame:

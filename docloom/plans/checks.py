@@ -48,9 +48,7 @@ def _run_one(spark: SparkSession, statement: str, deadline_s: float) -> tuple[bo
 
 
 def _message(exc: Exception) -> str:
-    text = str(exc).strip().splitlines()
-    first = text[0] if text else ""
-    return first[:500] or type(exc).__name__
+    return str(exc).strip() or type(exc).__name__
 
 
 def run_checks(spark: SparkSession, statements: DataFrame) -> DataFrame:

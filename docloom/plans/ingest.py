@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from docloom.functions import extjson as xj
 from docloom.plans.catalog import create_namespace, qualified
 from docloom.plans.publish import publish_with_fallback
-from docloom.plans.sinks import csv_preview, empty_marker
+from docloom.plans.sinks import clear_marker, csv_preview, empty_marker, read_csv_preview, preview_schema, read_marker
 from docloom.plans.verify import verify_load
-from docloom.session import shared_root
+from docloom.session import path_exists, quoted, shared_root
 from docloom.sources import export
 
 REPORT_SCHEMA = (
@@ -51,12 +51,21 @@ def decode_as(v: Column, kind: Column, type_: str) -> Column:
 
 
 def column_names(fields: list[str]) -> dict[str, str]:
-    """Column name per field; keys equal but for case get a numbered suffix."""
-    names, seen = {}, {}
-    for f in sorted(fields):
-        low = f.lower()
-        seen[low] = seen.get(low, 0) + 1
-        names[f] = f if seen[low] == 1 else f"{f}__{seen[low]}"
+    """Column name per field; of keys equal but for case the lower-case one, or else the last in
+    code-point order, keeps its name and the others get a number that no field has."""
+    names: dict[str, str] = {}
+    taken = {f.lower() for f in fields}
+    kept: set[str] = set()
+    for f in sorted(fields, reverse=True):  # lower-case letters sort last
+        low, k = f.lower(), 2
+        if low in kept:
+            while f"{low}__{k}" in taken:
+                k += 1
+            taken.add(f"{low}__{k}")
+            names[f] = f"{f}__{k}"
+        else:
+            kept.add(low)
+            names[f] = f
     return names
 
 
@@ -66,7 +75,8 @@ def typed_documents(docs: DataFrame, field_types: dict[str, str]) -> DataFrame:
     withk = export.with_kinds(docs, fields)
     names = column_names(fields)
     cols = [
-        decode_as(F.col(f"v__{i}"), F.col(f"k__{i}"), field_types[f]).alias(names[f])
+        (xj.id_text(F.col(f"v__{i}"), F.col(f"k__{i}"))[0] if f == "_id"
+         else decode_as(F.col(f"v__{i}"), F.col(f"k__{i}"), field_types[f])).alias(names[f])
         for i, f in enumerate(fields)
     ]
     return withk.select(*cols)
@@ -83,14 +93,14 @@ def ingest_collection(
     name = qualified(namespace, table)
     base = f"{warehouse.rstrip('/')}/{namespace}/{table}"
     shared_root(spark)
-    classified = export.classify_lines(lines).select("line_kind", "doc").checkpoint()
+    classified = export.classify_lines(lines).select("line_kind", "doc", "fractions").checkpoint()
     counts = classified.agg(
         F.count(F.lit(1)).alias("source"),
         F.count(F.when(F.col("line_kind") == export.BLANK, 1)).alias("blank"),
         F.count(F.when(F.col("line_kind").isin(export.MALFORMED, export.NOT_OBJECT), 1)).alias("bad"),
         F.count(F.when(F.col("line_kind") == export.DOCUMENT, 1)).alias("docs"),
     ).first()
-    docs = classified.filter(F.col("line_kind") == export.DOCUMENT).select("doc")
+    docs = classified.filter(F.col("line_kind") == export.DOCUMENT).select("doc", "fractions")
     field_types = {}
     if counts["docs"]:
         field_types = {
@@ -110,6 +120,7 @@ def ingest_collection(
     published = spark.table(name)
     order = ["_id"] if "_id" in published.columns else None
     csv_preview(published, f"{base}/preview", n=100, order_by=order)
+    clear_marker(spark, f"{base}/_job_marker")
     check = verify_load(typed, published)
     return check.select(
         F.lit(counts["source"]).cast("bigint").alias("source_lines"),
@@ -124,6 +135,37 @@ def ingest_collection(
     )
 
 
+TYPED_REPORT_SCHEMA = (
+    "source_rows BIGINT, table_rows BIGINT, missing_rows BIGINT, extra_rows BIGINT, "
+    "preview_rows BIGINT, marker_present BOOLEAN, route STRING, ok BOOLEAN"
+)
+
+
+def ingest_typed(spark: SparkSession, source: DataFrame, namespace: str, table: str, warehouse: str) -> DataFrame:
+    """Load a source whose columns a connector has typed already, and report.
+
+    Takes the same target as ``ingest_collection`` and keeps every column as it
+    is.  An empty source leaves the previous table and puts a marker beside it;
+    a good load clears that marker.
+    """
+    name = qualified(namespace, table)
+    base = f"{warehouse.rstrip('/')}/{namespace}/{table}"
+    marker = f"{base}/_job_marker"
+    create_namespace(spark, namespace)
+    if not source.columns or source.isEmpty():
+        empty_marker(spark, marker)
+        return spark.createDataFrame([(0, None, None, None, None, True, None, False)], TYPED_REPORT_SCHEMA)
+    route, _ = publish_with_fallback(source, name, base)
+    published = spark.table(name)
+    csv_preview(published, f"{base}/preview", order_by=[quoted(published.columns[0])])
+    clear_marker(spark, marker)
+    shown = read_csv_preview(spark, f"{base}/preview", preview_schema(published)).count()
+    left = path_exists(spark, marker) and not read_marker(spark, marker).isEmpty()
+    return verify_load(source, published).select(
+        "source_rows", "table_rows", "missing_rows", "extra_rows", F.lit(shown).cast("bigint").alias("preview_rows"),
+        F.lit(left).alias("marker_present"), F.lit(route).alias("route"), "ok")
+
+
 def load_with_quarantine(
     spark: SparkSession,
     lines: DataFrame,

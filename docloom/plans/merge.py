@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from docloom.functions.time import utc_date
 from docloom.operators.documents import latest_documents
 from docloom.plans.sinks import replace_table
+from docloom.session import path_exists
 
 
 def merge_by_key(target: DataFrame, batch: DataFrame, key: str = "_id", version: str = "version") -> DataFrame:
@@ -93,9 +94,8 @@ def incremental_load(spark: SparkSession, changes: DataFrame, target_path: str,
 
 
 def _loaded(spark: SparkSession, target_path: str):
-    try:
-        existing = spark.read.parquet(target_path)
-    except Exception:  # nothing loaded yet
+    if not path_exists(spark, target_path):  # nothing loaded yet
         return None, None
+    existing = spark.read.parquet(target_path)
     hw = existing.agg(F.max("run_date")).first()[0]
     return existing, hw

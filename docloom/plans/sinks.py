@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docloom.plans.catalog import register_table
+from docloom.session import path_exists, quoted
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +51,8 @@ def replace_table(
     spark = df.sparkSession
     path = f"{location.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    if partition_by:  # each partition's rows meet in as few tasks as their size allows
+        df = df.hint("rebalance", *partition_by)
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -70,11 +73,11 @@ def nested_as_json(df: DataFrame) -> DataFrame:
     cols = []
     for f in df.schema.fields:
         if isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType)):
-            cols.append(to_json_text(F.col(f.name), ignore_null_fields=False).alias(f.name))
+            cols.append(to_json_text(F.col(quoted(f.name)), ignore_null_fields=False).alias(f.name))
         elif isinstance(f.dataType, T.VariantType):
-            cols.append(F.to_json(F.col(f.name)).alias(f.name))
+            cols.append(F.to_json(F.col(quoted(f.name))).alias(f.name))
         else:
-            cols.append(F.col(f.name))
+            cols.append(F.col(quoted(f.name)))
     return df.select(*cols)
 
 
@@ -96,7 +99,7 @@ def csv_preview(
         numbered = top.withColumn(
             "position", F.row_number().over(_position_window(order_by)).cast("int")
         )
-        flat = nested_as_json(numbered.select("position", *df.columns))
+        flat = nested_as_json(numbered.select("position", *map(quoted, df.columns)))
         flat.coalesce(1).write.mode("overwrite").options(**CSV_WRITE).csv(path)
         return None
     except Exception as exc:  # the preview never fails the load
@@ -135,10 +138,11 @@ def empty_marker(spark: SparkSession, path: str) -> str | None:
         return f"marker: {type(exc).__name__}"
 
 
-def read_marker(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema("status STRING").option("header", "true").csv(path)
+def clear_marker(spark: SparkSession, path: str) -> None:
+    """Overwrite an earlier empty load's marker, if there is one, with a marker file without rows."""
+    if path_exists(spark, path):
+        spark.createDataFrame([], "status STRING").coalesce(1).write.mode("overwrite").option("header", "true").csv(path)
 
 
-def is_empty(df: DataFrame) -> bool:
-    """True for a relation without columns or without rows (a one-row probe)."""
-    return not df.columns or df.isEmpty()
+def read_marker(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("status STRING").option("header", "true").csv(path)

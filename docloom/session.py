@@ -47,6 +47,17 @@ def fresh_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
+def quoted(column: str) -> str:
+    """A column name for ``col`` and SQL, whatever characters it holds."""
+    return "`" + column.replace("`", "``") + "`"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; errors of the storage are raised."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def check_name(name: str) -> str:
     """Reject names the session catalog cannot hold, before any SQL runs."""
     if not isinstance(name, str) or not _NAME.match(name):

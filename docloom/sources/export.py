@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docloom.functions import extjson as xj
-from docloom.functions.text import SPACE
+from docloom.functions.text import SPACE_CHARS
 
+_CLOSE = "docloom:end-of-line"
 BLANK, MALFORMED, NOT_OBJECT, DOCUMENT = "blank", "malformed", "not_object", "document"
 
 
@@ -32,28 +33,29 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``line_kind`` and ``doc`` (the parsed object, null unless a document).
+    """Add ``line_kind``, ``doc`` (the parsed object, null unless a document) and ``fractions``.
 
-    The body is parsed inside ``[`` ``]`` so that text after the first value
-    makes the line malformed instead of being ignored by the parser.
+    The body is parsed as the first item of an array that a known item closes,
+    so text after the first value makes the line malformed instead of being
+    ignored by the parser.  ``fractions`` lists the keys whose numbers are
+    written with a fraction or exponent, which the parsed form no longer tells
+    (``1.0`` is kept as 1).
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
+    text = F.btrim(F.col(body), F.lit(SPACE_CHARS))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_CLOSE}"]')))
     first = xj.get(wrapped, "$[0]")
-    second = xj.get(wrapped, "$[1]")
-    # Anchored tests look only at the leading characters of a line: a blank
-    # line is white space throughout, and a line that parses as one value is
-    # an object exactly when its first non-space character is "{".
-    blank = F.col(body).rlike(f"^{SPACE}*$")
-    opens_object = F.col(body).rlike(f"^{SPACE}*\\{{")
+    whole = F.coalesce(xj.get(wrapped, "$[1]", "string") == _CLOSE, F.lit(False)) & xj.get(wrapped, "$[2]").isNull()
     kind = (
-        F.when(blank, F.lit(BLANK))
-        .when(wrapped.isNull() | first.isNull() | second.isNotNull(), F.lit(MALFORMED))
-        .when(~opens_object, F.lit(NOT_OBJECT))
+        F.when(text == "", F.lit(BLANK))
+        .when(first.isNull() | ~whole, F.lit(MALFORMED))
+        .when(~text.startswith("{"), F.lit(NOT_OBJECT))
         .otherwise(F.lit(DOCUMENT))
     )
-    return lines.withColumn("_first", first).withColumn("line_kind", kind).withColumn(
-        "doc", F.when(F.col("line_kind") == DOCUMENT, F.col("_first"))
-    ).drop("_first")
+    written = F.from_json(text, "map<string,string>")
+    fractions = F.map_keys(F.map_filter(written, lambda _, v: v.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$") & v.rlike("[.eE]")))
+    return (lines.withColumn("_first", first).withColumn("line_kind", kind)
+            .withColumn("doc", F.when(F.col("line_kind") == DOCUMENT, F.col("_first")))
+            .withColumn("fractions", F.when(F.col("line_kind") == DOCUMENT, fractions)).drop("_first"))
 
 
 def document_lines(lines: DataFrame, body: str = "body") -> DataFrame:
@@ -63,10 +65,12 @@ def document_lines(lines: DataFrame, body: str = "body") -> DataFrame:
 
 def document_fields(docs: DataFrame) -> DataFrame:
     """One row per top-level key of every document: ``field``, ``value``, ``kind``."""
-    keep = [c for c in docs.columns if c != "doc"]
-    return docs.select(*keep, F.explode(xj.as_map(F.col("doc"))).alias("field", "value")).withColumn(
-        "kind", xj.value_kind(F.col("value"))
-    )
+    keep = [c for c in docs.columns if c not in ("doc", "fractions")]
+    fields = docs.select(*keep, "fractions", F.explode(xj.as_map(F.col("doc"))).alias("field", "value"))
+    kind = xj.value_kind(F.col("value"))
+    written = F.coalesce(F.array_contains("fractions", F.col("field")), F.lit(False))
+    return fields.withColumn("kind", kind).withColumn(
+        "kind", F.when((F.col("kind") == "integer") & written, "fraction").otherwise(F.col("kind"))).drop("fractions")
 
 
 def with_kinds(df: DataFrame, fields: list[str], doc: str = "doc") -> DataFrame:
@@ -108,11 +112,6 @@ def scan_collection(lines: DataFrame) -> DataFrame:
     )
 
 
-def infer_document_schema(docs: DataFrame) -> str:
-    """The merged schema of all documents as a DDL string (one small result row)."""
-    return docs.agg(F.schema_of_variant_agg("doc")).first()[0]
-
-
 def column_type(kinds) -> F.Column:
     """Column type chosen for a set of observed kinds (an array column)."""
 

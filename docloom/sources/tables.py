@@ -1,4 +1,4 @@
-"""Read the project's Parquet tables and published catalog tables."""
+"""Read the project's Parquet tables."""
 
 from __future__ import annotations
 
@@ -8,26 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; column pruning and filters reach the scan."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet folder, such as a staging copy."""
-    return spark.read.parquet(path)
-
-
-def scan_table(spark: SparkSession, table: str) -> DataFrame:
-    """Read a published table by its (possibly qualified) name."""
-    return spark.table(table)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a CPU-heavy input over the session's parallelism when it has fewer partitions.
-
-    A large input already arrives in many partitions and is returned as is;
-    only a few-file input (one Parquet row group, say) is repartitioned so
-    parsing does not run on a single core.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docloom.session import path_exists
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``path/batch_id=<n>``, replacing an earlier attempt."""
@@ -13,10 +15,9 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
     """All committed batch outputs (optionally only those before ``before``)."""
-    try:
-        df = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(path)
-    except Exception:  # no batch written yet
+    if not path_exists(spark, path):  # no batch written yet
         return spark.createDataFrame([], f"{schema}, batch_id BIGINT")
+    df = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(path)
     return df if before is None else df.filter(F.col("batch_id") < before)
 
 
