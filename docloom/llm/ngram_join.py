@@ -4,9 +4,9 @@ Two documents link when their sets of word shingles have a Jaccard similarity
 of at least ``threshold`` percent.  Such a pair must share a shingle within the
 first few of each set under *any* global order of the shingles, so the join:
 
-1. counts shingles in a sketch of fixed size and orders them rarest first, in
-   two independent ways, which keeps widespread passages out of the prefixes;
-2. buckets the documents by their first shingles under one order, compares each
+1. counts shingles in a sketch of fixed size and orders them rarest first, which
+   keeps widespread passages out of the prefixes; the second order is by hash;
+2. buckets the documents by their first shingles, rarest first, compares each
    bucket's least edited document with the others and merges what links, so a
    group of copies costs one comparison per copy;
 3. pairs the documents of a bucket that are still apart.
@@ -43,15 +43,19 @@ def _document_sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int | Non
         yield from zip(ids[a:b], shingle_sets(*word_hashes(data, offsets), size), strict=True)
 
 
-def _slots(tokens: np.ndarray, order: int) -> np.ndarray:
-    return (mix(tokens ^ _SEEDS[order]) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+def _slots(tokens: np.ndarray) -> np.ndarray:
+    return (mix(tokens ^ _SEEDS[0]) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
 
-def _ordered(tokens: np.ndarray, rarity: np.ndarray, order: int) -> np.ndarray:
-    """A set's shingles under one of the two global orders, rarest first."""
-    rank = (rarity[order][_slots(tokens, order)].astype(np.uint64) << np.uint64(32)) | (
-        mix(tokens + _SEEDS[order]) >> np.uint64(32))
-    return tokens[np.argsort(rank, kind="stable")]
+def _rarest_first(tokens: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """A set's shingles by how often the sketch has seen them, ties by hash."""
+    seen = np.minimum(rarity[_slots(tokens)], 2.0**31).astype(np.uint64)
+    return tokens[np.argsort((seen << np.uint64(32)) | (mix(tokens) >> np.uint64(32)), kind="stable")]
+
+
+def _by_hash(tokens: np.ndarray) -> np.ndarray:
+    """A set's shingles in the second global order."""
+    return tokens[np.argsort(mix(tokens ^ _SEEDS[1]), kind="stable")]
 
 
 def _first(n: int, threshold: int) -> int:
@@ -69,7 +73,7 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
     """One row per document (doc_id, n, digest), and one per task with its share of the sketch."""
 
     def run(batches):
-        sketch = np.zeros((2, 1 << SKETCH_BITS), np.int64)
+        sketch = np.zeros(1 << SKETCH_BITS, np.float32)
         for batch in batches:
             ids, counts, digests, found = [], [], [], []
             for doc_id, tokens in _document_sets(batch, size):
@@ -79,15 +83,13 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
                 digests.append(np.array([tokens.sum(), mix(tokens ^ _SEEDS[0]).sum()], np.uint64).tobytes()
                                if len(tokens) else None)
             if found:
-                tokens = np.concatenate(found)
-                for order in (0, 1):
-                    sketch[order] += np.bincount(_slots(tokens, order), minlength=1 << SKETCH_BITS)
+                sketch += np.bincount(_slots(np.concatenate(found)), minlength=1 << SKETCH_BITS)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
                  pa.nulls(len(ids), pa.binary())], ["doc_id", "n", "digest", "sketch"])
         yield pa.RecordBatch.from_arrays(
             [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()),
-             pa.array([sketch.astype(np.uint32).tobytes()])], ["doc_id", "n", "digest", "sketch"])
+             pa.array([sketch.tobytes()])], ["doc_id", "n", "digest", "sketch"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, digest binary, sketch binary")
 
@@ -110,7 +112,7 @@ def _postings(docs: DataFrame, sketch, size: int, threshold: int) -> DataFrame:
                     continue
                 posted.add(key)
                 keep = _first(n, threshold)
-                tokens_out.append(_ordered(tokens, rarity, 0)[:keep])
+                tokens_out.append(_rarest_first(tokens, rarity)[:keep])
                 ids.append(np.full(keep, doc_id))
                 counts.append(np.full(keep, n, np.int32))
                 places.append(np.arange(keep, dtype=np.int32))
@@ -134,7 +136,7 @@ def _id_slots(ids: np.ndarray) -> np.ndarray:
     return (mix(ids.astype(np.int64).view(np.uint64)) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, rarity, size: int, threshold: int) -> DataFrame:
+def _verified(docs: DataFrame, pairs: DataFrame, size: int, threshold: int) -> DataFrame:
     """The pairs (a, b) that pass the second order's filter and whose full sets are similar enough."""
     spark = docs.sparkSession
 
@@ -148,8 +150,8 @@ def _verified(docs: DataFrame, pairs: DataFrame, rarity, size: int, threshold: i
     # a filter of fixed size spares shingling and moving the texts that no pair names
     marked = (pairs.mapInPandas(mark, "bits binary").rdd
               .map(lambda r: np.frombuffer(r.bits, np.uint8))
-              .treeAggregate(np.zeros(1 << FILTER_BITS - 3, np.uint8), np.bitwise_or, np.bitwise_or, 3))
-    wanted = spark.sparkContext.broadcast(marked)
+              .treeAggregate(0, np.bitwise_or, np.bitwise_or, 3))
+    wanted = spark.sparkContext.broadcast(marked | np.zeros(1 << FILTER_BITS - 3, np.uint8))
 
     def sets(batches):
         bits = np.unpackbits(wanted.value).astype(bool)
@@ -158,7 +160,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, rarity, size: int, threshold: i
             batch = batch.filter(pa.array(bits[_id_slots(ids.fill_null(0).to_numpy())] & ids.is_valid().to_numpy(False)))
             got = list(_document_sets(batch, size))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([i for i, _ in got], pa.int64()), pa.array([_ordered(s, rarity.value, 1).tobytes() for _, s in got], pa.binary())],
+                [pa.array([i for i, _ in got], pa.int64()), pa.array([_by_hash(s).tobytes() for _, s in got], pa.binary())],
                 ["id", "tokens"])
 
     def similar(frames):
@@ -193,9 +195,8 @@ def jaccard_components(docs: DataFrame, size: int = 5, threshold: int = 80) -> D
     spark = docs.sparkSession
     profiles = settle(_profiles(docs, size))
     sketch = (profiles.where("sketch is not null").select("sketch").rdd
-              .map(lambda r: np.frombuffer(r.sketch, np.uint32))
-              .treeAggregate(np.zeros(2 << SKETCH_BITS, np.int64), np.add, np.add, 3))
-    rarity = spark.sparkContext.broadcast(sketch.reshape(2, -1))
+              .map(lambda r: np.frombuffer(r.sketch, np.float32)).treeAggregate(0, np.add, np.add, 3))
+    rarity = spark.sparkContext.broadcast(sketch + np.zeros(1 << SKETCH_BITS, np.float32))
     rows = profiles.where("sketch is null").select("doc_id", "n", "digest")
     copies = rows.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("rep"))
     named = settle(rows.join(copies, "digest", "left").select("doc_id", "n", F.coalesce("rep", "doc_id").alias("rep")))
@@ -209,7 +210,7 @@ def jaccard_components(docs: DataFrame, size: int = 5, threshold: int = 80) -> D
     stars = (buckets.alias("m").join(heads.select("token", "h.*").alias("h"), "token")
              .where(F.col("m.rep") != F.col("h.rep")).where(_may_link("m", "h", threshold))
              .select(F.col("h.rep").alias("a"), F.col("m.rep").alias("b")).distinct())
-    links = settle(_verified(docs, settle(stars), rarity, size, threshold))
+    links = settle(_verified(docs, settle(stars), size, threshold))
     joined = connected_components(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
 
     parts = buckets.join(joined.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
@@ -219,7 +220,7 @@ def jaccard_components(docs: DataFrame, size: int = 5, threshold: int = 80) -> D
     apart = (parts.alias("a").join(parts.alias("b"), "token")
              .where("a.rep < b.rep and a.part <> b.part").where(_may_link("a", "b", threshold))
              .select(F.col("a.rep").alias("a"), F.col("b.rep").alias("b")).distinct())
-    more = _verified(docs, settle(apart), rarity, size, threshold)
+    more = _verified(docs, settle(apart), size, threshold)
     joined = connected_components(settle(links.unionByName(more)).select(F.col("a").alias("u"), F.col("b").alias("v")))
     return (named.join(joined.withColumnRenamed("node", "rep"), "rep", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "rep")).alias("component_id")))

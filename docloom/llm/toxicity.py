@@ -97,7 +97,7 @@ class Restorer:
         if found is None:
             found = raw.strip(_EDGES)
             if found and not found.isalpha() or _LONG_RUN.search(found):
-                core = found.rstrip("$@") if found[-3:] in ("$$$", "@@@") else found
+                core = found.rstrip("$@").strip(_EDGES) if found[-3:] in ("$$$", "@@@") else found
                 if len(core) <= 60 and _SIGNS.search(core) and (not core.isalpha() or _LONG_RUN.search(core)):
                     core = restore(core, self.model)
                 found = core
