@@ -152,7 +152,7 @@ def register_lake_table(spark: SparkSession, data_dir: str) -> DataFrame:
     ns, root = _workspace(spark, "lake")
     path = f"{root}/convo_changes"
     events = read_table(spark, data_dir, "convo_changes")
-    events.withColumn("day", utc_date("cluster_ts")).write.partitionBy("op", "day").parquet(path)
+    events.withColumn("day", utc_date("cluster_ts")).hint("rebalance", "op", "day").write.partitionBy("op", "day").parquet(path)
     table = catalog.qualified(ns, "convo_changes")
     catalog.register_table(spark, table, path, partitioned=True)
     catalog.register_table(spark, table, path, partitioned=True)
