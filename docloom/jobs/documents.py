@@ -14,6 +14,10 @@ def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.latest_documents(read_table(spark, data_dir, "convo_docs"))
 
 
+def _measured(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conv.latest_measured(read_table(spark, data_dir, "convo_docs"))
+
+
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact row count of the typed conversations, copies and versions included."""
     return docs.count_rows(read_table(spark, data_dir, "convo_docs"))
@@ -56,32 +60,32 @@ def flatten_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message, turn, token and duration statistics per conversation."""
-    return conv.conversation_stats(_latest(spark, data_dir))
+    return conv.conversation_stats(_measured(spark, data_dir))
 
 
 def tenant_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversations, messages and active users per tenant and day."""
-    return conv.tenant_daily_activity(_latest(spark, data_dir))
+    return conv.tenant_daily_activity(_measured(spark, data_dir))
 
 
 def segment_turns_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversation segments split at pauses over thirty minutes."""
-    return conv.segment_turns_by_gap(_latest(spark, data_dir))
+    return conv.segment_turns_by_gap(_measured(spark, data_dir))
 
 
 def turn_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages whose turn or timestamp goes backwards."""
-    return conv.turn_order_violations(_latest(spark, data_dir))
+    return conv.turn_order_violations(_measured(spark, data_dir))
 
 
 def response_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast the assistant answers users, per tenant."""
-    return conv.response_latency(_latest(spark, data_dir))
+    return conv.response_latency(_measured(spark, data_dir))
 
 
 def top_users_by_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tenant's three most active users."""
-    return conv.top_users_by_messages(_latest(spark, data_dir))
+    return conv.top_users_by_messages(_measured(spark, data_dir))
 
 
 def cost_by_tenant_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +110,7 @@ def sample_conversations_by_tenant(spark: SparkSession, data_dir: str) -> DataFr
 
 def user_activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user behaviour features from the latest conversations."""
-    return conv.user_activity_features(_latest(spark, data_dir))
+    return conv.user_activity_features(_measured(spark, data_dir))
 
 
 def enrich_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +145,7 @@ def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average behaviour of each labelled segment's users."""
     labels = users.latest_segment_label(read_table(spark, data_dir, "segment_labels"))
-    features = conv.user_activity_features(_latest(spark, data_dir))
+    features = conv.user_activity_features(_measured(spark, data_dir))
     return users.user_segment_profile(labels, features)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docloom.operators import approx, segments
-from docloom.operators.conversations import user_activity_features
+from docloom.operators.conversations import latest_measured, user_activity_features
 from docloom.operators.documents import latest_documents
 from docloom.operators.users import latest_segment_label
 from docloom.sources.tables import read_table
@@ -27,11 +27,11 @@ def approx_message_length_quantiles(spark: SparkSession, data_dir: str) -> DataF
 
 def kmeans_user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five behavioural clusters of users."""
-    return segments.kmeans_segments(user_activity_features(_latest(spark, data_dir)))
+    return segments.kmeans_segments(user_activity_features(latest_measured(read_table(spark, data_dir, "convo_docs"))))
 
 
 def segment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A segment predicted for every user by a model trained on analyst labels."""
-    features = user_activity_features(_latest(spark, data_dir))
+    features = user_activity_features(latest_measured(read_table(spark, data_dir, "convo_docs")))
     labels = latest_segment_label(read_table(spark, data_dir, "segment_labels"))
     return segments.segment_classifier(features, labels)

@@ -1,10 +1,12 @@
 """Per-conversation and per-tenant reports over the latest documents.
 
-Every function takes the latest documents (see
-``operators.documents.latest_documents``).  Work inside one conversation uses
-array higher-order functions (``filter``, ``transform``, ``aggregate``) so it
-stays in the row and in generated code; only grouping by tenant, user or day
-shuffles, and those aggregations are combined map-side first.
+Functions that return messages or tags take the latest documents (see
+``operators.documents.latest_documents``).  Reports that only need numbers
+take the latest *measured* documents (``latest_measured``): every row's
+messages are reduced to numbers where they are read, so the search for the
+latest version never shuffles message texts.  Work inside one conversation
+uses array higher-order functions (``filter``, ``transform``, ``aggregate``)
+and stays in generated code.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from docloom.functions.text import norm, word_count
 from docloom.functions.time import seconds_between, utc_date, utc_month
-from docloom.operators.documents import LATEST_DOCUMENTS_SQL
+from docloom.operators.documents import LATEST_DOCUMENTS_SQL, latest_documents
 
 # Thirty minutes in microseconds: a longer pause between messages starts a
 # new segment.
@@ -117,8 +119,11 @@ def flatten_messages(latest: DataFrame) -> DataFrame:
     )
 
 
-def conversation_stats(latest: DataFrame) -> DataFrame:
-    """Message, turn, token and duration statistics per conversation (no shuffle)."""
+def measured(docs: DataFrame) -> DataFrame:
+    """The documents with numbers about their messages in place of the messages.
+
+    Columns that a report does not use are pruned with their computation.
+    """
     msgs = F.col("messages")
     tokens = F.aggregate(
         msgs,
@@ -127,32 +132,80 @@ def conversation_stats(latest: DataFrame) -> DataFrame:
             F.coalesce(acc, F.lit(0).cast("bigint")) + m["tokens"]
         ),
     )
-    ts = F.transform(msgs, lambda m: m["ts"])
-    first_ts, last_ts = F.array_min(ts), F.array_max(ts)
-    return latest.select(
-        "_id",
-        "tenant_id",
-        "user_id",
+    times = F.transform(msgs, lambda m: m["ts"])
+    user_texts = F.filter(msgs, lambda m: (_role(m) == "user") & m["text"].isNotNull())
+    return docs.select(
+        *[c for c in docs.columns if c != "messages"],
         F.size(msgs).cast("int").alias("n_messages"),
         F.size(F.filter(msgs, lambda m: _role(m) == "user")).cast("int").alias("user_turns"),
         F.size(F.filter(msgs, lambda m: _role(m) == "assistant")).cast("int").alias("assistant_turns"),
         tokens.alias("total_tokens"),
-        first_ts.alias("first_ts"),
-        last_ts.alias("last_ts"),
-        seconds_between(first_ts, last_ts).alias("duration_s"),
+        F.array_min(times).alias("first_ts"),
+        F.array_max(times).alias("last_ts"),
+        F.transform(msgs, lambda m: F.struct(m["ts"].alias("ts"), (_role(m) == "user").alias("by_user"))).alias("beats"),
+        _order_breaks().alias("order_breaks"),
+        _latencies(msgs).alias("latencies_s"),
+        F.size(user_texts).alias("user_texts"),
+        F.aggregate(
+            user_texts, F.lit(0).cast("bigint"), lambda acc, m: acc + word_count(m["text"])
+        ).alias("user_words"),
+    )
+
+
+def latest_measured(docs: DataFrame) -> DataFrame:
+    """The latest version of every document, measured before rows are shuffled."""
+    return latest_documents(measured(docs))
+
+
+def _order_breaks():
+    """Positions (from 2) whose turn or timestamp goes back from the message before."""
+    return F.expr(
+        """
+        CASE WHEN size(messages) >= 2 THEN
+          filter(
+            transform(sequence(2, size(messages)), p -> named_struct(
+              'position', p,
+              'turn_back', coalesce(element_at(messages, p).turn <= element_at(messages, p - 1).turn, false),
+              'ts_back', coalesce(element_at(messages, p).ts < element_at(messages, p - 1).ts, false))),
+            b -> b.turn_back OR b.ts_back)
+        END
+        """
+    )
+
+
+def _latencies(msgs):
+    """Seconds from each user message to an assistant message right after it."""
+    return F.filter(
+        F.transform(
+            F.sequence(F.lit(2), F.greatest(F.size(msgs), F.lit(2))),
+            lambda p: F.when(
+                (F.size(msgs) >= p)
+                & (norm(F.element_at(msgs, p - 1)["role"]) == "user")
+                & (norm(F.element_at(msgs, p)["role"]) == "assistant"),
+                seconds_between(F.element_at(msgs, p - 1)["ts"], F.element_at(msgs, p)["ts"]),
+            ),
+        ),
+        lambda x: x.isNotNull() & (x >= 0),
+    )
+
+
+def conversation_stats(latest: DataFrame) -> DataFrame:
+    """Message, turn, token and duration statistics per measured conversation."""
+    return latest.select(
+        "_id", "tenant_id", "user_id", "n_messages", "user_turns", "assistant_turns", "total_tokens",
+        "first_ts", "last_ts",
+        seconds_between(F.col("first_ts"), F.col("last_ts")).alias("duration_s"),
     )
 
 
 def segment_turns_by_gap(latest: DataFrame, gap_micros: int = SEGMENT_GAP_MICROS) -> DataFrame:
-    """Split each conversation at pauses longer than ``gap_micros``.
+    """Split each measured conversation at pauses longer than ``gap_micros``.
 
     Messages with a timestamp are ordered by time, ties by array position.
     The window is partitioned by ``_id``, the partitioning the latest-version
     step already produced, so it adds no shuffle.
     """
-    timed = latest.select(
-        "_id", F.posexplode("messages").alias("pos", "m")
-    ).filter(F.col("m.ts").isNotNull())
+    timed = latest.select("_id", F.posexplode("beats").alias("pos", "m")).filter(F.col("m.ts").isNotNull())
     w = Window.partitionBy("_id").orderBy(F.col("m.ts"), F.col("pos"))
     gap = F.unix_micros(F.col("m.ts")) - F.unix_micros(F.lag(F.col("m.ts")).over(w))
     starts = timed.withColumn(
@@ -166,25 +219,13 @@ def segment_turns_by_gap(latest: DataFrame, gap_micros: int = SEGMENT_GAP_MICROS
         F.min("m.ts").alias("start_ts"),
         F.max("m.ts").alias("end_ts"),
         F.count(F.lit(1)).cast("int").alias("messages"),
-        F.count(F.when(norm(F.col("m.role")) == "user", 1)).cast("int").alias("user_messages"),
+        F.count(F.when(F.col("m.by_user"), 1)).cast("int").alias("user_messages"),
     )
 
 
 def turn_order_violations(latest: DataFrame) -> DataFrame:
-    """Messages whose turn or timestamp goes backwards in array order."""
-    checks = F.expr(
-        """
-        CASE WHEN size(messages) >= 2 THEN
-          transform(sequence(2, size(messages)), p -> named_struct(
-            'position', p,
-            'turn_back', coalesce(element_at(messages, p).turn <= element_at(messages, p - 1).turn, false),
-            'ts_back', coalesce(element_at(messages, p).ts < element_at(messages, p - 1).ts, false)))
-        ELSE array() END
-        """
-    )
-    flagged = latest.select("_id", F.explode(checks).alias("c")).filter(
-        F.col("c.turn_back") | F.col("c.ts_back")
-    )
+    """Messages of measured conversations whose turn or timestamp goes backwards."""
+    flagged = latest.select("_id", F.explode("order_breaks").alias("c"))
     kinds = F.filter(
         F.array(
             F.when(F.col("c.turn_back"), F.lit("turn")),
@@ -198,21 +239,8 @@ def turn_order_violations(latest: DataFrame) -> DataFrame:
 
 
 def response_latency(latest: DataFrame) -> DataFrame:
-    """Seconds from a user message to the assistant message right after it, per tenant."""
-    msgs = F.col("messages")
-    latencies = F.filter(
-        F.transform(
-            F.sequence(F.lit(2), F.greatest(F.size(msgs), F.lit(2))),
-            lambda p: F.when(
-                (F.size(msgs) >= p)
-                & (norm(F.element_at(msgs, p - 1)["role"]) == "user")
-                & (norm(F.element_at(msgs, p)["role"]) == "assistant"),
-                seconds_between(F.element_at(msgs, p - 1)["ts"], F.element_at(msgs, p)["ts"]),
-            ),
-        ),
-        lambda x: x.isNotNull() & (x >= 0),
-    )
-    pairs = latest.select("tenant_id", F.explode(latencies).alias("latency_s"))
+    """Per tenant, how fast assistants answer users in measured conversations."""
+    pairs = latest.select("tenant_id", F.explode("latencies_s").alias("latency_s"))
     return pairs.groupBy("tenant_id").agg(
         F.count(F.lit(1)).alias("pairs"),
         F.avg("latency_s").alias("mean_latency_s"),
@@ -235,11 +263,11 @@ def flatten_tags(latest: DataFrame) -> DataFrame:
 def tenant_daily_activity(latest: DataFrame) -> DataFrame:
     """Conversations, messages and distinct active users per tenant and UTC day."""
     return (
-        latest.select("tenant_id", "user_id", utc_date("created_at").alias("day"), F.size("messages").alias("n"))
+        latest.select("tenant_id", "user_id", utc_date("created_at").alias("day"), "n_messages")
         .groupBy("tenant_id", "day")
         .agg(
             F.count(F.lit(1)).alias("conversations"),
-            F.sum("n").cast("bigint").alias("messages"),
+            F.sum("n_messages").cast("bigint").alias("messages"),
             F.count_distinct("user_id").alias("active_users"),
         )
     )
@@ -252,7 +280,7 @@ def top_users_by_messages(latest: DataFrame, k: int = 3) -> DataFrame:
     every partition before the exchange, so a hot tenant costs little.
     """
     per_user = latest.groupBy("tenant_id", "user_id").agg(
-        F.sum(F.size("messages")).cast("bigint").alias("messages")
+        F.sum("n_messages").cast("bigint").alias("messages")
     )
     w = Window.partitionBy("tenant_id").orderBy(F.col("messages").desc(), F.col("user_id"))
     return (
@@ -322,20 +350,12 @@ def sample_conversations_by_tenant(latest: DataFrame, fraction: float = 0.01, se
 
 
 def user_activity_features(latest: DataFrame) -> DataFrame:
-    """Per-user behaviour features, the input of segmentation."""
-    msgs = F.col("messages")
-    user_texts = F.filter(msgs, lambda m: (_role(m) == "user") & m["text"].isNotNull())
+    """Per-user behaviour features of measured conversations, the input of segmentation."""
     per_doc = latest.select(
-        "user_id",
-        F.size(msgs).alias("n_messages"),
+        "user_id", "n_messages", "csat", "user_texts", "user_words",
         F.when(norm("channel") == "api", 1.0).otherwise(0.0).alias("is_api"),
         F.when(norm("status") == "escalated", 1.0).otherwise(0.0).alias("is_escalated"),
-        "csat",
         utc_date("created_at").alias("day"),
-        F.size(user_texts).alias("user_texts"),
-        F.aggregate(
-            user_texts, F.lit(0).cast("bigint"), lambda acc, m: acc + word_count(m["text"])
-        ).alias("user_words"),
     )
     return per_doc.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("conversations"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 # Highest version per _id stated in SQL, used to test the latest-version operators.
 LATEST_DOCUMENTS_SQL = """
@@ -60,15 +61,14 @@ def latest_documents(docs: DataFrame, key: str = "_id", version: str = "version"
 
 
 def dedupe_latest_version(docs: DataFrame) -> DataFrame:
-    """One row per ``_id``: its latest version with a few identifying columns."""
-    return latest_documents(docs).select(
-        "_id",
-        "version",
-        "updated_at",
-        "status",
-        "tenant_id",
-        F.size("messages").cast("int").alias("n_messages"),
+    """One row per ``_id``: its latest version with a few identifying columns.
+
+    Messages are counted before the shuffle, which carries none of their text.
+    """
+    brief = docs.select(
+        "_id", "version", "updated_at", "status", "tenant_id", F.size("messages").cast("int").alias("n_messages")
     )
+    return latest_documents(brief)
 
 
 def duplicate_id_report(docs: DataFrame) -> DataFrame:
@@ -94,13 +94,18 @@ def field_null_profile(df: DataFrame) -> DataFrame:
     """Per column: non-null rows, null rows and distinct non-null values.
 
     One pass over the data: every column's counts are aggregated together and
-    the single result row is unpivoted into one row per column.
+    the single result row is unpivoted into one row per column.  Nested values
+    are told apart by a 256-bit digest of their JSON text, so the rows that the
+    distinct counts shuffle stay small.
     """
     aggs = []
-    for c in df.columns:
+    for field in df.schema.fields:
+        c = field.name
+        nested = isinstance(field.dataType, (StructType, ArrayType))
+        value = F.unhex(F.sha2(to_json_text(F.col(c), ignore_null_fields=False), 256)) if nested else F.col(c)
         aggs += [
             F.count(F.col(c)).alias(f"nn__{c}"),
-            F.count_distinct(F.col(c)).alias(f"dv__{c}"),
+            F.count_distinct(value).alias(f"dv__{c}"),
         ]
     aggs.append(F.count(F.lit(1)).alias("__rows"))
     wide = df.agg(*aggs)

@@ -8,6 +8,8 @@ previous content readable and merging the same batch twice changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,60 +44,57 @@ def upsert_table(spark: SparkSession, table: str, batch: DataFrame, location: st
     return replace_table(merged, table, location)
 
 
-RUN_SCHEMA = "run_date DATE, loaded BIGINT, duplicates BIGINT, late BIGINT"
-
-
 def incremental_load(spark: SparkSession, changes: DataFrame, target_path: str,
                      until: str | None = None) -> DataFrame:
     """Append change events once per UTC arrival day, skipping event ids already loaded.
 
-    The target folder is partitioned by ``run_date``; its largest run date is
-    the high-water mark, so each call resumes after the last completed day and
-    catches up every day to ``until`` (default: the last arrival day) in one
-    job.  A day's partition is written with dynamic overwrite, so rerunning a
-    day after a failure replaces it instead of appending twice.  The run
-    report lands next to the data in ``_runs``.
+    Each call loads every day after the stored high-water mark up to ``until``
+    (default: the last arrival day).  The days' events are written first, one
+    ``run_date`` partition a day; the report of the days, zeros included, is
+    then committed as one file under ``_runs`` and is the mark.  A call that
+    fails in between leaves the mark where it was: the next call loads the same
+    days again and replaces their partitions, so nothing is skipped or appended
+    twice.  Returns the reports of all days loaded so far.
     """
     runs_path = f"{target_path.rstrip('/')}/_runs"
-    loaded_ids, high_water = _loaded(spark, target_path)
-    day = utc_date("arrived_at")
-    pending = changes.withColumn("run_date", day)
-    if high_water is not None:
-        pending = pending.filter(F.col("run_date") > F.lit(high_water))
+    mark = None
+    if path_exists(spark, runs_path):
+        mark = spark.read.schema(RUN_SCHEMA).parquet(runs_path).agg(F.max("run_date")).first()[0]
+    pending = changes.withColumn("run_date", utc_date("arrived_at"))
+    if mark is not None:
+        pending = pending.filter(F.col("run_date") > F.lit(mark))
     if until is not None:
         pending = pending.filter(F.col("run_date") <= F.to_date(F.lit(until)))
+    first_day, last_day = pending.agg(F.min("run_date"), F.max("run_date")).first()
+    if last_day is not None:
+        if mark is not None:
+            first_day = mark + dt.timedelta(days=1)
+        report = _load_days(spark, pending, target_path, mark, first_day, last_day)
+        report.repartition(1).write.mode("append").parquet(runs_path)
+    if last_day is None and mark is None:
+        return spark.createDataFrame([], RUN_SCHEMA)
+    return spark.read.schema(RUN_SCHEMA).parquet(runs_path)
+
+
+RUN_SCHEMA = "run_date DATE, loaded BIGINT, duplicates BIGINT, late BIGINT"
+
+
+def _load_days(spark: SparkSession, pending: DataFrame, target_path: str, mark: dt.date | None,
+               first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Write the unseen events of ``pending`` by day; return the days' report."""
     first = Window.partitionBy("event_id").orderBy("run_date", "arrived_at")
-    ranked = pending.withColumn("_nth", F.row_number().over(first))
-    if loaded_ids is not None:
-        seen = loaded_ids.select("event_id").withColumn("_seen", F.lit(True))
-        ranked = ranked.join(seen, "event_id", "left")
-    else:
-        ranked = ranked.withColumn("_seen", F.lit(None).cast("boolean"))
-    appended = (F.col("_nth") == 1) & F.col("_seen").isNull()
-    flagged = ranked.withColumn("_appended", appended)
-    new_rows = flagged.filter("_appended").drop("_nth", "_seen", "_appended")
-    (new_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    new = pending.withColumn("_nth", F.row_number().over(first)).filter("_nth = 1").drop("_nth")
+    if mark is not None:
+        loaded = spark.read.parquet(target_path).filter(F.col("run_date") <= F.lit(mark))
+        new = new.join(loaded.select("event_id"), "event_id", "left_anti").select(*pending.columns)
+    (new.hint("rebalance", "run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_date").parquet(target_path))
-    span = pending.agg(F.min("run_date").alias("lo"), F.max("run_date").alias("hi"))
-    days = span.select(F.explode(F.sequence("lo", "hi")).alias("run_date"))
     day_start = F.unix_date("run_date").cast("bigint") * F.lit(86_400_000_000)
-    per_day = flagged.groupBy("run_date").agg(
-        F.count(F.when(F.col("_appended"), 1)).alias("loaded"),
-        F.count(F.when(~F.col("_appended"), 1)).alias("duplicates"),
-        F.count(F.when(F.col("_appended") & (F.unix_micros("cluster_ts") < day_start), 1)).alias("late"),
+    appended = new.groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("loaded"),
+        F.count(F.when(F.unix_micros("cluster_ts") < day_start, 1)).alias("late"),
     )
-    report = days.join(per_day, "run_date", "left").select(
-        "run_date",
-        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("loaded", "duplicates", "late")],
-    )
-    (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").parquet(runs_path))
-    return spark.read.parquet(runs_path).select("run_date", "loaded", "duplicates", "late")
-
-
-def _loaded(spark: SparkSession, target_path: str):
-    if not path_exists(spark, target_path):  # nothing loaded yet
-        return None, None
-    existing = spark.read.parquet(target_path)
-    hw = existing.agg(F.max("run_date")).first()[0]
-    return existing, hw
+    arrived = pending.groupBy("run_date").agg(F.count(F.lit(1)).alias("arrived"))
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("run_date"))
+    counts = days.join(arrived, "run_date", "left").join(appended, "run_date", "left").fillna(0)
+    return counts.select("run_date", "loaded", (F.col("arrived") - F.col("loaded")).alias("duplicates"), "late")

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from docloom.session import path_exists
 
@@ -21,34 +25,22 @@ def read_batches(spark: SparkSession, path: str, schema: str, before: int | None
     return df if before is None else df.filter(F.col("batch_id") < before)
 
 
-def land_by_time(df: DataFrame, path: str, ts: str, files: int) -> None:
-    """Write ``df`` as ``files`` Parquet slices in ``ts`` order, oldest slice first.
+def read_landing(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The landing folder as a stream; each run takes all files that are new to its checkpoint."""
+    return spark.readStream.schema(schema).parquet(path)
 
-    Slice boundaries are approximate quantiles of ``ts`` (a few numbers on
-    the driver).  Slices are written one after another so their modification
-    times follow the order in which a file stream source picks them up.
-    """
-    micros = F.unix_micros(F.col(ts))
-    qs = [i / files for i in range(1, files)]
-    bounds = df.select(micros.alias("m")).approxQuantile("m", qs, 0.001) if files > 1 else []
-    edges = [None, *sorted(set(int(b) for b in bounds)), None]
-    for lo, hi in zip(edges, edges[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (micros > F.lit(lo))
-        if hi is not None:
-            cond = cond & (micros <= F.lit(hi))
-        df.filter(cond).coalesce(1).write.mode("append").parquet(path)
-
-
-def land_by_key(df: DataFrame, path: str, key: str, files: int) -> None:
-    """Write ``df`` as up to ``files`` slices of whole ``key`` groups in key order.
-
-    The distinct keys (export file names, a short control list) are read on
-    the driver to cut the slices; the rows themselves never are.
+
+def deliver(df: DataFrame, path: str, period: Column, consume: Callable[[], StreamingQuery]) -> None:
+    """Land ``df`` period by period, oldest first, running the stream to its end after each.
+
+    This is how scheduled loads meet their files: every run starts from the
+    checkpoint and takes what landed since the last one as one micro-batch, so
+    periods reach the stream in order while many tasks write and read each.
+    Only the distinct periods, a short list, are read on the driver.
     """
-    keys = sorted(r[0] for r in df.select(key).distinct().collect())
-    per = max(1, -(-len(keys) // files))
-    for i in range(0, len(keys), per):
-        chunk = keys[i:i + per]
-        df.filter(F.col(key).isin(chunk)).coalesce(1).write.mode("append").parquet(path)
+    rows = df.withColumn("_period", period)
+    periods = [r[0] for r in rows.select("_period").distinct().collect()]
+    for value in sorted(periods, key=lambda v: (v is not None, v)):
+        landed = rows.filter(F.col("_period").eqNullSafe(F.lit(value))).drop("_period")
+        landed.write.mode("append").parquet(path)
+        consume().awaitTermination()

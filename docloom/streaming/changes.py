@@ -24,9 +24,8 @@ from docloom.streaming.batches import read_batches, write_batch
 LOG_COLUMNS = "event_id BIGINT, doc_id STRING, op STRING, cluster_ts TIMESTAMP, arrived_at TIMESTAMP"
 
 
-def read_change_stream(spark: SparkSession, landing: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """The landing folder as a stream of micro-batches, a few files at a time."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+# Keeps the ids seen so far on the executors' disks instead of in their memory.
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def dedupe_events_stream(stream: DataFrame, out: str, checkpoint: str):
@@ -35,16 +34,23 @@ def dedupe_events_stream(stream: DataFrame, out: str, checkpoint: str):
     ``dropDuplicates`` keeps every seen ``event_id`` in the checkpointed state
     store, so a redelivery in any later batch is dropped; the file sink
     commits each batch's files exactly once.  Redeliveries are copies of the
-    whole row, so the kept row is the first delivery.
+    whole row, so the kept row is the first delivery.  Seen ids grow with the
+    stream, so this query keeps its state on disk.
     """
     log = stream.select("event_id", "doc_id", "op", "cluster_ts", "arrived_at").dropDuplicates(["event_id"])
-    return (
+    writer = (
         log.writeStream.format("parquet")
         .option("path", out)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    conf, setting = stream.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(setting)
+    conf.set(setting, DISK_STATE_STORE)
+    try:
+        return writer.start()  # a query keeps the settings it was started with
+    finally:
+        conf.set(setting, before)
 
 
 def state_stream(stream: DataFrame, root: str, checkpoint: str):

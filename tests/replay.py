@@ -7,14 +7,27 @@ import json
 import duckdb
 
 
-def load_events(data_dir: str) -> list[dict]:
+def load_rows(data_dir: str, table: str) -> list[dict]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    cur = con.execute(f"SELECT * FROM read_parquet('{data_dir}/convo_changes.parquet')")
+    cur = con.execute(f"SELECT * FROM read_parquet('{data_dir}/{table}.parquet')")
     cols = [d[0] for d in cur.description]
     return [dict(zip(cols, r)) for r in cur.fetchall()]
 
 
+def load_events(data_dir: str) -> list[dict]:
+    return load_rows(data_dir, "convo_changes")
+
+
+def latest_docs(data_dir: str) -> list[dict]:
+    """The highest version of every typed conversation."""
+    best = {}
+    for row in load_rows(data_dir, "convo_docs"):
+        if row["_id"] not in best or row["version"] > best[row["_id"]]["version"]:
+            best[row["_id"]] = row
+    return list(best.values())
+
+
 def first_deliveries(events):
     firsts, counts = {}, {}
     for e in events:

@@ -154,17 +154,60 @@ def test_upsert_expected_and_idempotent(spark, sf001, ns):
     assert normalise(spark.table(table).collect()) == once
 
 
-def test_incremental_load_laws(spark, sf001):
+def _daily_runs(rows):
+    """The runs of a plain day-by-day load."""
+    seen, out = set(), []
+    rows = sorted(rows, key=lambda r: r["arrived_at"])
+    day, last = rows[0]["arrived_at"].date(), rows[-1]["arrived_at"].date()
+    while day <= last:
+        today = [r for r in rows if r["arrived_at"].date() == day]
+        new = {r["event_id"]: r for r in today if r["event_id"] not in seen}
+        seen |= set(new)
+        out.append((day, len(new), len(today) - len(new), sum(r["cluster_ts"].date() < day for r in new.values())))
+        day += dt.timedelta(days=1)
+    return out
+
+
+def test_incremental_load_in_several_calls_equals_daily_runs(spark, sf001):
     changes = read_table(spark, sf001, "convo_changes")
+    # Two days without arrivals, the first right after the end of a call.
+    changes = changes.filter(~F.to_date("arrived_at").cast("string").isin("2025-10-01", "2025-10-05"))
     target = f"{fresh_dir(spark, 'inc')}/t"
-    cut = "2025-09-30"
-    first = merge.incremental_load(spark, changes, target, until=cut).collect()
+    first = merge.incremental_load(spark, changes, target, until="2025-09-30").collect()
     rest = merge.incremental_load(spark, changes, target).collect()
     again = merge.incremental_load(spark, changes, target).collect()
-    total = sum(r["loaded"] for r in rest)
-    assert total == changes.select("event_id").distinct().count()
-    assert len(first) < len(rest) and sorted(again) == sorted(rest)
-    assert spark.read.parquet(target).count() == total
+    assert sorted(map(tuple, rest)) == sorted(map(tuple, again)) == _daily_runs(changes.collect())
+    assert set(first) < set(rest)
+    loaded = spark.read.parquet(target)
+    assert loaded.count() == loaded.select("event_id").distinct().count() == sum(r["loaded"] for r in rest)
+
+
+def test_incremental_load_repeats_days_whose_report_is_missing(spark, sf0001, monkeypatch):
+    changes = read_table(spark, sf0001, "convo_changes")
+    target = f"{fresh_dir(spark, 'inc')}/t"
+    merge.incremental_load(spark, changes, target, until="2025-09-30")
+    load_days = merge._load_days
+
+    def stopped(*args):
+        load_days(*args)
+        raise RuntimeError("stopped before the report")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(merge, "_load_days", stopped)
+        with pytest.raises(RuntimeError):
+            merge.incremental_load(spark, changes, target, until="2025-11-30")
+    runs = merge.incremental_load(spark, changes, target)
+    assert sorted(map(tuple, runs.collect())) == _daily_runs(changes.collect())
+    assert spark.read.parquet(target).count() == changes.select("event_id").distinct().count()
+
+
+def test_incremental_load_raises_read_errors(spark, sf0001, monkeypatch):
+    def unreadable(*_):
+        raise OSError("storage is away")
+
+    monkeypatch.setattr(merge, "path_exists", unreadable)
+    with pytest.raises(OSError):
+        merge.incremental_load(spark, read_table(spark, sf0001, "convo_changes"), f"{fresh_dir(spark, 'inc')}/t")
 
 
 def test_register_lake_table_reads_every_row(spark, sf001):

@@ -12,7 +12,7 @@ from docloom.jobs import changes as change_jobs
 from docloom.jobs import documents as doc_jobs
 from docloom.jobs import segments as jobs
 from docloom.operators.segments import FEATURES, standardised
-from docloom.operators.conversations import user_activity_features
+from docloom.operators.conversations import latest_measured, user_activity_features
 from docloom.operators.documents import latest_documents
 from docloom.sources.tables import read_table
 
@@ -76,7 +76,7 @@ def test_distinct_estimates_within_five_percent(spark, sf001):
 
 def test_kmeans_fixed_point_laws(spark, sf001):
     out = jobs.kmeans_user_segments(spark, sf001)
-    z = standardised(user_activity_features(latest_documents(read_table(spark, sf001, "convo_docs"))))
+    z = standardised(user_activity_features(latest_measured(read_table(spark, sf001, "convo_docs"))))
     rows = out.join(z, "user_id").collect()
     x = np.array([[r[c] for c in FEATURES] for r in rows])
     c = np.array([r["cluster"] for r in rows])

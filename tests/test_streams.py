@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Window
+import json
+
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from docloom.jobs import streams as jobs
@@ -10,7 +13,7 @@ from docloom.operators.changes import apply_change_events
 from docloom.session import fresh_dir
 from docloom.sources.tables import read_table
 from docloom.streaming import changes as sc
-from docloom.streaming.batches import land_by_time
+from docloom.streaming.batches import read_landing
 from tests.compare import normalise
 
 
@@ -20,18 +23,23 @@ def test_stream_state_equals_batch_state(spark, sf0001):
     assert got == want
 
 
-def test_state_stream_survives_restart(spark, sf0001):
+def test_state_stream_replays_an_unfinished_batch(spark, sf0001, monkeypatch):
     events = read_table(spark, sf0001, "convo_changes")
     root = fresh_dir(spark, "restart")
-    cut = events.agg(F.percentile_approx(F.unix_micros("arrived_at"), 0.5)).first()[0]
-    early = events.filter(F.unix_micros("arrived_at") <= cut)
-    late = events.filter(F.unix_micros("arrived_at") > cut)
-    land_by_time(early, f"{root}/landing", "arrived_at", 2)
-    sc.state_stream(sc.read_change_stream(spark, f"{root}/landing", events.schema), root, f"{root}/ck").awaitTermination()
-    land_by_time(late, f"{root}/landing", "arrived_at", 2)
-    sc.state_stream(sc.read_change_stream(spark, f"{root}/landing", events.schema), root, f"{root}/ck").awaitTermination()
-    got = normalise(sc.current_state(spark, root).collect())
-    assert got == normalise(apply_change_events(events).collect())
+    events.write.parquet(f"{root}/landing")
+
+    def start():
+        return sc.state_stream(read_landing(spark, f"{root}/landing", events.schema), root, f"{root}/ck")
+
+    def lost(*_):
+        raise RuntimeError("stopped between the event log and the state")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sc, "apply_change_events", lost)
+        with pytest.raises(StreamingQueryException):
+            start().awaitTermination()
+    start().awaitTermination()
+    assert normalise(sc.current_state(spark, root).collect()) == normalise(apply_change_events(events).collect())
 
 
 def test_dedupe_stream_keeps_each_event_once(spark, sf0001):
@@ -56,7 +64,7 @@ def _hourly_brute_force(rows, delay_s=7200):
         hour = r["cluster_ts"].replace(minute=0, second=0, microsecond=0)
         key = (r["tenant_id"], hour)
         ev, msg = out.get(key, (0, 0))
-        adds = r["op"] == "update" and any(k.startswith("messages.") for k in __import__("json").loads(r["updated_fields"] or "{}"))
+        adds = r["op"] == "update" and any(k.startswith("messages.") for k in json.loads(r["updated_fields"] or "{}"))
         out[key] = (ev + 1, msg + int(adds))
     return sorted((k[0], k[1], v[0], v[1]) for k, v in out.items())
 
