@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import re
 
-import duckdb
 import pytest
 
 from docloom.jobs import documents as jobs
-from tests.compare import normalise
+from tests.compare import duck, normalise
 from tests.replay import latest_docs
 
 SCALES = pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -67,10 +66,8 @@ def test_field_null_profile(spark, data_root, scale):
     data_dir = f"{data_root}/{scale}"
     profile = jobs.field_null_profile(spark, data_dir).collect()
     for name, *got in profile:
-        want = duckdb.execute(
-            f'SELECT count("{name}"), count(*) - count("{name}"), count(DISTINCT "{name}") '
-            f"FROM read_parquet('{data_dir}/convo_docs.parquet')").fetchone()
-        assert tuple(got) == want, name
+        counts = f'SELECT count("{name}"), count(*) - count("{name}"), count(DISTINCT "{name}") FROM convo_docs'
+        assert [tuple(got)] == duck(data_dir, counts)[1], name
 
 
 @pytest.mark.parametrize("job", [jobs.conversation_stats, jobs.tenant_daily_activity, jobs.top_users_by_messages,
