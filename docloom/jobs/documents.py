@@ -154,3 +154,14 @@ def tenant_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = users.latest_segment_label(read_table(spark, data_dir, "segment_labels"))
     profiles = users.latest_user_profile(read_table(spark, data_dir, "user_profiles"))
     return users.tenant_segment_mix(labels, profiles, read_table(spark, data_dir, "tenants"))
+
+
+def monthly_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new users who come back in later months."""
+    return users.monthly_user_retention(read_table(spark, data_dir, "convo_docs"))
+
+
+def segment_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten terms that most set each segment's users apart."""
+    labels = users.latest_segment_label(read_table(spark, data_dir, "segment_labels"))
+    return users.segment_terms(labels, read_table(spark, data_dir, "convo_docs"))

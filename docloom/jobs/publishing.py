@@ -256,3 +256,33 @@ def list_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
             _publish(spark, data_dir, name, ns, root)
     found = catalog.list_catalog(spark).where(F.col("namespace").isin(*spaces))
     return found.select(F.create_map(*[F.lit(x) for pair in spaces.items() for x in pair])[F.col("namespace")].alias("namespace"), "table_name")
+
+
+def publish_after_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the latest conversations, then all rows as read, for one table that must hold each id
+    once and known tenants only; report what became of each."""
+    ns, root = _workspace(spark, "audit")
+    table = catalog.qualified(ns, "conversations")
+    docs, tenants = read_table(spark, data_dir, "convo_docs"), read_table(spark, data_dir, "tenants")
+
+    def audit(rows: DataFrame) -> dict[str, int]:
+        return {"repeated_ids": rows.groupBy("_id").count().where("count > 1").count(),
+                "unknown_tenants": rows.join(tenants, "tenant_id", "left_anti").count()}
+
+    report = []
+    for number, candidate in enumerate([latest_documents(docs), docs], 1):
+        found = publish.publish_after_audit(candidate, table, root, audit)
+        rows = spark.table(table).count() if spark.catalog.tableExists(table) else 0
+        report.append((number, found["candidate_rows"], found["repeated_ids"], found["unknown_tenants"], found["published"], rows))
+    return spark.createDataFrame(report, "candidate INT, candidate_rows BIGINT, repeated_ids BIGINT, "
+                                         "unknown_tenants BIGINT, published BOOLEAN, table_rows BIGINT")
+
+
+def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the change events in files by day of arrival, as daily loads leave them, and compact the table."""
+    ns, root = _workspace(spark, "compact")
+    events, path = read_table(spark, data_dir, "convo_changes"), f"{root}/daily"
+    events.withColumn("arrival_day", utc_date("arrived_at")).hint("rebalance", "arrival_day").write.partitionBy("arrival_day").parquet(path)
+    table = catalog.qualified(ns, "convo_changes")
+    spark.catalog.createTable(table, path=path, source="parquet", schema=events.schema, recursiveFileLookup="true")
+    return publish.compact_table(spark, table, root)

@@ -35,3 +35,10 @@ def segment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     features = user_activity_features(latest_measured(read_table(spark, data_dir, "convo_docs")))
     labels = latest_segment_label(read_table(spark, data_dir, "segment_labels"))
     return segments.segment_classifier(features, labels)
+
+
+def segment_classifier_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the segment classifier per segment."""
+    features = user_activity_features(latest_measured(read_table(spark, data_dir, "convo_docs")))
+    labels = latest_segment_label(read_table(spark, data_dir, "segment_labels"))
+    return segments.segment_accuracy(segments.held_out_segments(features, labels))

@@ -100,18 +100,49 @@ def segment_classifier(features: DataFrame, labels: DataFrame, seed: int = 5) ->
     labelled = labelled.withColumn(
         "split", F.when(F.col("label").isNull(), None).when(u < 80, "train").otherwise("holdout")
     )
-    train = labelled.filter(F.col("split") == "train")
+    return _predicted(labelled.filter(F.col("split") == "train"), labelled).select(
+        "user_id", "segment", "probability", "label", "split"
+    )
+
+
+def _predicted(train: DataFrame, users: DataFrame) -> DataFrame:
+    """Add the ``segment`` that a model of ``train`` (``features``, ``label``) gives ``users``, and its ``probability``."""
     indexer = StringIndexer(inputCol="label", outputCol="y", stringOrderType="alphabetAsc").fit(train)
     model = LogisticRegression(featuresCol="features", labelCol="y", maxIter=200, regParam=0.01).fit(
         indexer.transform(train)
     )
-    names = indexer.labels
-    scored = model.transform(labelled)
-    mapping = F.array(*[F.lit(n) for n in names])
-    return scored.select(
-        "user_id",
-        F.element_at(mapping, F.col("prediction").cast("int") + 1).alias("segment"),
-        F.array_max(vector_to_array("probability")).alias("probability"),
-        "label",
-        "split",
-    )
+    mapping = F.array(*[F.lit(n) for n in indexer.labels])
+    return (model.transform(users)
+            .withColumn("segment", F.element_at(mapping, F.col("prediction").cast("int") + 1))
+            .withColumn("probability", F.array_max(vector_to_array("probability"))))
+
+
+def held_out_segments(features: DataFrame, labels: DataFrame, folds: int = 5, seed: int = 5) -> DataFrame:
+    """Predict every labelled user with a model that saw no label of theirs.
+
+    Users fall into ``folds`` groups by a hash of their id; each group is
+    predicted by a model of the others.  A user without features counts as
+    average.  Returns ``user_id``, ``label`` and ``segment``, which is null where
+    no other group holds a label to learn from.
+    """
+    shared_root(features.sparkSession)
+    users = labels.select("user_id", F.col("segment").alias("label")).join(standardised(features), "user_id", "left")
+    users = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(users.fillna(0.0, FEATURES))
+    users = users.select("user_id", "label", "features", F.pmod(F.xxhash64(F.lit(seed), F.col("user_id")), F.lit(folds)).alias("fold")).checkpoint()
+    sizes = {r["fold"]: r["count"] for r in users.groupBy("fold").count().collect()}
+    out = users.limit(0).select("user_id", "label", F.col("label").alias("segment"))
+    for fold in sizes:
+        asked = users.where(F.col("fold") == fold)
+        if sizes[fold] < sum(sizes.values()):
+            asked = _predicted(users.where(F.col("fold") != fold), asked)
+        else:
+            asked = asked.withColumn("segment", F.lit(None).cast("string"))
+        out = out.unionByName(asked.select("user_id", "label", "segment"))
+    return out
+
+
+def segment_accuracy(predicted: DataFrame) -> DataFrame:
+    """Per true segment: its users, those predicted right, and their share."""
+    right = F.count(F.when(F.col("segment") == F.col("label"), 1))
+    return predicted.groupBy(F.col("label").alias("segment")).agg(
+        F.count(F.lit(1)).alias("users"), right.alias("correct"), (right / F.count(F.lit(1))).alias("accuracy"))

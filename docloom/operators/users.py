@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docloom.functions.text import norm, norm_upper
+from docloom.functions.text import SPACE, norm, norm_upper
+from docloom.functions.time import utc_month
+from docloom.operators.documents import LATEST_DOCUMENTS_SQL, latest_documents
 
 # The same results stated in SQL, used to test the reports below.
 LATEST_USER_PROFILE_SQL = """
@@ -47,6 +49,18 @@ LEFT JOIN tenants t ON d.tenant_id = t.tenant_id
 WHERE d.rn = 1
 """
 
+MONTHLY_USER_RETENTION_SQL = f"""
+WITH active AS (SELECT DISTINCT user_id, CAST(date_trunc('month', timezone('UTC', created_at)) AS DATE) AS month
+                FROM ({LATEST_DOCUMENTS_SQL})),
+     started AS (SELECT user_id, min(month) AS cohort_month FROM active GROUP BY user_id),
+     cohorts AS (SELECT cohort_month, count(*) AS cohort_users FROM started GROUP BY cohort_month),
+     grid AS (SELECT *, CAST(unnest(generate_series(cohort_month, (SELECT max(month) FROM active), INTERVAL 1 MONTH)) AS DATE) AS month
+              FROM cohorts),
+     seen AS (SELECT cohort_month, month, count(*) AS n FROM active JOIN started USING (user_id) GROUP BY ALL)
+SELECT cohort_month, month, cohort_users, coalesce(n, 0) AS active_users, coalesce(n, 0) / cohort_users AS retention
+FROM grid LEFT JOIN seen USING (cohort_month, month)
+"""
+
 
 def latest_user_profile(profiles: DataFrame) -> DataFrame:
     """Each user's latest snapshot, country and reference cleaned, with its snapshot count."""
@@ -141,3 +155,51 @@ def tenant_segment_mix(latest_labels: DataFrame, latest_profiles: DataFrame, ten
     counts = tiered.groupBy("tier", "segment").agg(F.count(F.lit(1)).alias("users"))
     total = F.sum("users").over(Window.partitionBy("tier"))
     return counts.withColumn("share", F.col("users") / total)
+
+
+def monthly_user_retention(docs: DataFrame) -> DataFrame:
+    """Share of the users who started in a month that come back in each later month.
+
+    ``docs`` may hold several versions per document.  A user starts in the UTC
+    month of their first conversation; months without activity are listed too.
+    """
+    latest = latest_documents(docs.select("_id", "version", "user_id", "created_at"))
+    active = latest.where(F.col("user_id").isNotNull()).select("user_id", utc_month("created_at").alias("month")).distinct()
+    active = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+    seen = active.groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active_users"))
+    # From here on there is one row per pair of months.
+    last = seen.agg(F.max("month").alias("last_month"))
+    started = seen.where(F.col("month") == F.col("cohort_month")).select("cohort_month", F.col("active_users").alias("cohort_users"))
+    grid = started.crossJoin(F.broadcast(last)).select(
+        "cohort_month", "cohort_users", F.explode(F.expr("sequence(cohort_month, last_month, interval 1 month)")).alias("month"))
+    found = F.coalesce("active_users", F.lit(0)).cast("bigint")
+    return grid.join(seen, ["cohort_month", "month"], "left").select(
+        "cohort_month", "month", "cohort_users", found.alias("active_users"), (found / F.col("cohort_users")).alias("retention"))
+
+
+def segment_terms(latest_labels: DataFrame, docs: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` terms that most set each segment's users apart from other labelled users.
+
+    Terms are the lower-cased, white-space separated pieces of the users' own
+    messages.  A term's lift is the share of the segment's users who used it
+    less that share among all other labelled users; users without any term
+    don't count.  Texts become distinct terms before versions are compared, and
+    each user counts once per term, so a busy user costs no more than others.
+    """
+    own = F.filter("messages", lambda m: (norm(m["role"]) == "user") & m["text"].isNotNull())
+    terms = F.array_distinct(F.flatten(F.transform(own, lambda m: F.split(F.lower(m["text"]), f"{SPACE}+"))))
+    latest = latest_documents(docs.select("_id", "version", "user_id", terms.alias("terms")))
+    used = (latest.join(latest_labels.select("user_id", "segment"), "user_id")
+            .select("user_id", "segment", F.explode("terms").alias("term")).where("term <> ''").distinct())
+    sizes = used.groupBy("segment").agg(F.count_distinct("user_id").alias("segment_users"))
+    sizes = sizes.withColumn("all_users", F.sum("segment_users").over(Window.partitionBy()))
+    counts = used.groupBy("segment", "term").agg(F.count(F.lit(1)).alias("users"))
+    counts = counts.withColumn("all_with_term", F.sum("users").over(Window.partitionBy("term")))
+    others = F.col("all_users") - F.col("segment_users")
+    shares = counts.join(sizes, "segment").select(
+        "segment", "term", "users", (F.col("users") / F.col("segment_users")).alias("share"),
+        F.when(others > 0, (F.col("all_with_term") - F.col("users")) / others).otherwise(0.0).alias("other_share"),
+    ).withColumn("lift", F.col("share") - F.col("other_share"))
+    best = Window.partitionBy("segment").orderBy(F.col("lift").desc(), "term")
+    return shares.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k).select(
+        "segment", "rank", "term", "users", "share", "other_share", "lift")

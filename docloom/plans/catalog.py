@@ -71,6 +71,17 @@ def _rename(spark: SparkSession, table: str, to: str) -> None:
     spark.sql(f"ALTER TABLE {name(table)} RENAME TO {name(to)}")
 
 
+def table_location(spark: SparkSession, table: str) -> str | None:
+    """The folder that holds a table's files."""
+    found = (
+        spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:t)", args={"t": table})
+        .filter(F.col("col_name") == "Location")
+        .select("data_type")
+        .first()
+    )
+    return found and found[0]
+
+
 def register_table(
     spark: SparkSession,
     table: str,
@@ -86,13 +97,8 @@ def register_table(
     """
     exists = spark.catalog.tableExists(table)
     if exists and not replace:
-        current = (
-            spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:t)", args={"t": table})
-            .filter(F.col("col_name") == "Location")
-            .select("data_type")
-            .first()
-        )
-        if current is not None and current[0].rstrip("/") == path.rstrip("/"):
+        current = table_location(spark, table)
+        if current is not None and current.rstrip("/") == path.rstrip("/"):
             if partitioned:
                 spark.catalog.recoverPartitions(table)
             return

@@ -233,3 +233,35 @@ def test_parquet_to_table_and_counts(spark, sf001):
     n = read_table(spark, sf001, "convo_docs").count()
     assert {r[0] for r in out.select("staged_rows").distinct().collect()} == {n}
     assert jobs.count_table_sql(spark, sf001).first()[0] == read_table(spark, sf001, "convo_changes").count()
+
+
+def test_publish_after_audit(spark, sf001):
+    first, second = [r.asDict() for r in jobs.publish_after_audit(spark, sf001).orderBy("candidate").collect()]
+    docs = spark.read.parquet(f"{sf001}/convo_docs.parquet")
+    ids = docs.select("_id").distinct().count()
+    assert first == {"candidate": 1, "candidate_rows": ids, "repeated_ids": 0, "unknown_tenants": 0, "published": True, "table_rows": ids}
+    assert second["candidate_rows"] == docs.count() and second["repeated_ids"] > 0
+    assert not second["published"] and second["table_rows"] == ids
+
+
+def test_compact_table(spark, sf001):
+    row = jobs.compact_table(spark, sf001).first()
+    events = spark.read.parquet(f"{sf001}/convo_changes.parquet")
+    days = events.selectExpr("to_date(arrived_at)").distinct().count()
+    assert row["rows_before"] == row["rows_after"] == events.count()
+    assert (row["missing_rows"], row["extra_rows"], row["files_after"]) == (0, 0, 1)
+    assert row["files_before"] >= days
+
+
+def test_failed_compaction_keeps_the_table(spark, ns, monkeypatch):
+    root = fresh_dir(spark, "compact")
+    table = catalog.qualified(ns, "numbers")
+    sinks.replace_table(spark.range(100).repartition(5), table, root)
+
+    def broken(*_, **__):
+        raise RuntimeError("storage failed")
+
+    monkeypatch.setattr(publish, "register_table", broken)
+    with pytest.raises(RuntimeError):
+        publish.compact_table(spark, table, root)
+    assert spark.table(table).count() == 100
