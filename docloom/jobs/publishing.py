@@ -15,6 +15,7 @@ from docloom.operators.documents import latest_documents
 from docloom.plans import catalog, checks, ingest, merge, publish, sinks
 from docloom.plans.verify import verify_load as verify_tables
 from docloom.session import fresh_dir, fresh_name
+from docloom.sources.nested import table_layout
 from docloom.sources.tables import read_table
 
 PROJECT_TABLES = [
@@ -181,6 +182,16 @@ def ingest_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_collection(spark, lines, ns, "conversations", root)
 
 
+def ingest_collection_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw export end to end and list the published table's columns, nested fields and types."""
+    ns, root = _workspace(spark, "ingest")
+    ingest.ingest_collection(spark, read_table(spark, data_dir, "convo_export"), ns, "conversations", root)
+    table = catalog.qualified(ns, "conversations")
+    if not spark.catalog.tableExists(table):  # an export without documents publishes nothing
+        return spark.createDataFrame([], "path STRING, type STRING")
+    return table_layout(spark.table(table))
+
+
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export's documents and return the quarantine of rejected lines."""
     ns, root = _workspace(spark, "quarantine")

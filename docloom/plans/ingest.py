@@ -1,7 +1,7 @@
 """Load a raw document export into a published table, end to end.
 
     lines -> classify (blank / bad / document) -> infer field types from
-    every document -> decode wrappers -> empty?  yes: marker, keep old table
+    every document -> decode wrappers at every depth -> empty?  yes: marker, keep old table
                                             no:  namespace, publish (with
     fallback) -> CSV preview of the table -> reconcile table with documents
 
@@ -13,16 +13,15 @@ that may change while the load runs, and none of them parses it again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docloom.functions import extjson as xj
 from docloom.plans.catalog import create_namespace, qualified
 from docloom.plans.publish import publish_with_fallback
 from docloom.plans.sinks import clear_marker, csv_preview, empty_marker, read_csv_preview, preview_schema, read_marker
 from docloom.plans.verify import verify_load
 from docloom.session import path_exists, quoted, shared_root
-from docloom.sources import export
+from docloom.sources import export, nested
 
 REPORT_SCHEMA = (
     "source_lines BIGINT, blank_lines BIGINT, bad_lines BIGINT, loaded_rows BIGINT, "
@@ -30,58 +29,6 @@ REPORT_SCHEMA = (
 )
 
 
-def decode_as(v: Column, kind: Column, type_: str) -> Column:
-    """Decode one field to the column type chosen by schema inference."""
-    if type_ == "bigint":
-        return xj.decode_long(v, kind)
-    if type_ == "double":
-        return F.when(kind.isin("integer", "fraction"), xj.get(v, "$", "double"))
-    if type_ == "decimal":
-        return xj.decode_decimal(v, kind)
-    if type_ == "timestamp":
-        return xj.decode_date(v, kind)
-    if type_ == "binary":
-        return xj.decode_binary(v, kind)
-    if type_ == "boolean":
-        return F.when(kind == "boolean", xj.get(v, "$", "boolean"))
-    if type_ in ("struct", "array"):
-        return v
-    text, _ = xj.id_text(v, kind)
-    return F.when(kind.isin("oid", "long"), text).otherwise(xj.scalar_text(v, kind))
-
-
-def column_names(fields: list[str]) -> dict[str, str]:
-    """Column name per field; of keys equal but for case the lower-case one, or else the last in
-    code-point order, keeps its name and the others get a number that no field has."""
-    names: dict[str, str] = {}
-    taken = {f.lower() for f in fields}
-    kept: set[str] = set()
-    for f in sorted(fields, reverse=True):  # lower-case letters sort last
-        low, k = f.lower(), 2
-        if low in kept:
-            while f"{low}__{k}" in taken:
-                k += 1
-            taken.add(f"{low}__{k}")
-            names[f] = f"{f}__{k}"
-        else:
-            kept.add(low)
-            names[f] = f
-    return names
-
-
-def typed_documents(docs: DataFrame, field_types: dict[str, str]) -> DataFrame:
-    """Every inferred field as a typed column (``_id`` as text)."""
-    fields = sorted(field_types)
-    withk = export.with_kinds(docs, fields)
-    names = column_names(fields)
-    cols = [
-        (xj.id_text(F.col(f"v__{i}"), F.col(f"k__{i}"))[0] if f == "_id"
-         else decode_as(F.col(f"v__{i}"), F.col(f"k__{i}"), field_types[f])).alias(names[f])
-        for i, f in enumerate(fields)
-    ]
-    return withk.select(*cols)
-
-
 def ingest_collection(
     spark: SparkSession,
     lines: DataFrame,
@@ -101,20 +48,14 @@ def ingest_collection(
         F.count(F.when(F.col("line_kind") == export.DOCUMENT, 1)).alias("docs"),
     ).first()
     docs = classified.filter(F.col("line_kind") == export.DOCUMENT).select("doc", "fractions")
-    field_types = {}
-    if counts["docs"]:
-        field_types = {
-            r["field"]: r["type"] for r in export.infer_field_types(docs).collect()
-        }
-    if not counts["docs"] or not field_types:
+    layout = nested.infer_layout(docs)
+    if not layout.inner:  # no documents, or none with a field
         empty_marker(spark, f"{base}/_job_marker")
-        if field_types:
-            csv_preview(typed_documents(docs, field_types), f"{base}/preview")
         return spark.createDataFrame(
             [(counts["source"], counts["blank"], counts["bad"], counts["docs"], None, None, None, None, False)],
             REPORT_SCHEMA,
         )
-    typed = typed_documents(docs, field_types)
+    typed = nested.typed_documents(docs, layout)
     create_namespace(spark, namespace)
     route, _ = publish_with_fallback(typed, name, base)
     published = spark.table(name)

@@ -81,13 +81,13 @@ def with_kinds(df: DataFrame, fields: list[str], doc: str = "doc") -> DataFrame:
     projection and then referenced by the decoders, which keeps the generated
     code small.
     """
-    values = [xj.get(F.col(doc), "$" + _path_key(f)).alias(f"v__{i}") for i, f in enumerate(fields)]
+    values = [xj.get(F.col(doc), "$" + path_key(f)).alias(f"v__{i}") for i, f in enumerate(fields)]
     with_values = df.select("*", *values)
     kinds = [xj.value_kind(F.col(f"v__{i}")).alias(f"k__{i}") for i in range(len(fields))]
     return with_values.select("*", *kinds)
 
 
-def _path_key(field: str) -> str:
+def path_key(field: str) -> str:
     """A variant path step for any key: ``["key"]`` with quotes and backslashes escaped."""
     return '["' + field.replace("\\", "\\\\").replace('"', '\\"') + '"]'
 
