@@ -39,7 +39,7 @@ def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages of three or more lines seen earlier."""
+    """Every document without the passages of three or more lines or sentences seen earlier."""
     return line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents"))
 
 

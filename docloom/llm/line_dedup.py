@@ -1,4 +1,4 @@
-"""Remove repeated passages, found as windows of consecutive lines."""
+"""Remove repeated passages, found as windows of consecutive lines and sentences."""
 
 from __future__ import annotations
 
@@ -7,35 +7,44 @@ from pyspark.sql import functions as F
 
 from docloom.llm.store import settle
 
+# Between two sentences of a line, where the first ends in 24 characters without another end: so no
+# cut leaves a sliver, and as only these characters decide, a passage is cut alike wherever it stands.
+_CUT = "(?<=[.!?…] )(?<=[^.!?…]{24}..)(?=[^ ])"
+_PARTS = f"split(l, '{_CUT}', -1)"
+_LINE = 1 << 32  # a part's number is its line's times this, plus its place in the line
 
-def _solid_lines(text: str) -> str:
-    """SQL for the non-blank lines of ``text`` with their positions."""
-    return (f"filter(transform(split({text}, '\\n', -1), (l, i) -> struct(i as at, trim(BOTH ' \\t\\r' FROM l) as line)),"
-            " x -> x.line <> '')")
+
+def _solid_parts(text: str) -> str:
+    """SQL for the non-blank lines of ``text``, cut into sentences, with their numbers."""
+    return (f"filter(flatten(transform(split({text}, '\\n', -1), (l, i) -> transform({_PARTS},"
+            f" (s, j) -> struct(i * {_LINE} + j as at, trim(BOTH ' \\t\\r' FROM s) as part)))), x -> x.part <> '')")
 
 
 def _windows(docs: DataFrame, width: int) -> DataFrame:
-    """Every run of ``width`` non-blank lines: (doc_id, at, lines covered, two hashes)."""
-    lines = (docs.select("doc_id", F.expr(_solid_lines("text")).alias("lines"))
-             .where(F.col("doc_id").isNotNull() & (F.size("lines") >= width)))
-    run = F.slice("lines", F.col("k"), width)
-    return (lines.select("doc_id", "lines", F.explode(F.sequence(F.lit(1), F.size("lines") - width + 1)).alias("k"))
-            .select("doc_id", F.col("k").alias("at"), run["at"].alias("covers"),
-                    F.xxhash64(run["line"]).alias("h1"), F.hash(run["line"]).alias("h2")))
+    """Every run of ``width`` non-blank parts, or all of a shorter text: (doc_id, place of the first, two hashes)."""
+    parts = docs.where("doc_id is not null").select("doc_id", F.expr(_solid_parts("text"))["part"].alias("parts"))
+    starts = F.when(F.size("parts") > 0, F.sequence(F.lit(1), F.greatest(F.size("parts") - width + 1, F.lit(1))))
+    run = F.slice("parts", F.col("at"), width)
+    # the outer form keeps Spark from cutting every text a second time to filter out empty ones beforehand
+    return (parts.select("doc_id", "parts", F.explode_outer(starts).alias("at")).where("at is not null")
+            .select("doc_id", "at", F.xxhash64(run).alias("h1"), F.hash(run).alias("h2")))
 
 
 def drop_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
-    """Drop later occurrences of passages of at least ``width`` lines.
+    """Drop later occurrences of passages of at least ``width`` lines or sentences.
 
-    Lines compare without surrounding blanks, and blank lines don't count.  Of
-    each window of lines that occurs more than once, the occurrence in the
-    smallest doc_id (then the first in the text) stays; the lines that any
-    other occurrence covers go.  ``docs`` needs ``doc_id`` and ``text`` and
-    comes back with all its columns, ``text`` rewritten.
+    Lines are cut into sentences (at ``.``, ``!``, ``?`` or ``…`` and a space),
+    short ones staying with the next.  These parts compare without surrounding
+    blanks, and blank lines don't count.  Of each window of parts that occurs
+    more than once, the occurrence in the smallest doc_id (then the first in the
+    text) stays; the parts that any other occurrence covers go.  A text of fewer
+    than ``width`` parts is one window, so it goes if an earlier text is the same.
+    ``docs`` needs ``doc_id`` and ``text`` and comes back with all its columns,
+    ``text`` rewritten.
 
-    Null texts stay null.  Texts with fewer than ``width`` lines and rows
-    without doc_id stay as they are.  Rows that repeat a doc_id count as the
-    same document.  A text whose every line is repeated becomes empty.
+    Null texts stay null, and rows without doc_id stay as they are.  Rows that
+    repeat a doc_id count as the same document.  A text whose every part is
+    repeated becomes empty.
     """
     windows = settle(_windows(docs, width))
     repeated = (windows.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "at")).alias("first"),
@@ -43,10 +52,13 @@ def drop_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
                 .where("first <> last").select("h1", "h2", "first"))
     later = (windows.join(repeated, ["h1", "h2"])
              .where(F.struct("doc_id", "at") != F.col("first"))
-             .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set("covers"))).alias("gone"))
-             .select(F.col("doc_id").alias("id"), "gone"))
-    kept = F.expr("array_join(filter(transform(split(row.text, '\\n', -1), (l, i) -> if(array_contains(gone, i), null, l)),"
-                  " l -> l is not null), '\\n')")
+             .groupBy("doc_id").agg(F.collect_set("at").alias("starts"))
+             .select(F.col("doc_id").alias("id"), "starts"))
+    # an array of one element names a value, so that it is worked out once a row and not once an element
+    gone = f"transform(array({_solid_parts('row.text')}.at), at -> array_distinct(flatten(transform(starts, k -> slice(at, k, {width})))))"
+    line = f"array_join(filter({_PARTS}, (s, j) -> not array_contains(gone, i * {_LINE} + j)), '')"
+    kept = F.expr(f"transform({gone}, gone -> array_join(filter(transform(split(row.text, '\\n', -1), (l, i) ->"
+                  f" if(l = '', l, nullif({line}, ''))), l -> l is not null), '\\n'))[0]")
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("key")).join(later, F.col("key") == F.col("id"), "left")
-    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(kept)
+    text = F.when(F.col("starts").isNull(), F.col("row.text")).otherwise(kept)
     return rows.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

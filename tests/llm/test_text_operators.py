@@ -82,6 +82,14 @@ def test_line_windows_drop_later_passages(spark):
     assert got == {1: rows[0][1], 2: "other\n\n\nlast", 3: rows[2][1], 4: None, None: passage, 5: ""}
 
 
+def test_repeated_sentences_go_from_long_lines_and_short_texts(spark):
+    passage = " ".join(f"The {k} sentence of this passage is {k}." for k in ("first", "second", "third"))
+    rows = [(1, f"Here begins another document. {passage} Yes. It goes on."), (2, f"This one starts unlike the other. {passage} It ends so.\nlast"),
+            (3, "a short text"), (4, "a short text"), (5, "Yes. It goes on.")]
+    got = dict(map(tuple, drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
+    assert got == dict(rows) | {2: "This one starts unlike the other. It ends so.\nlast", 4: ""}
+
+
 def test_mix_meets_targets(spark):
     r = np.random.default_rng(1)
     rows = [(k, "w " * int(r.integers(1, 60)), "abcd"[k % 4] if k < 1900 else None) for k in range(2000)]
