@@ -36,6 +36,13 @@ _EDGES = " .,;:?\"'`#%&*()[]{}<>|~_-/\\=^!"
 _LONG_RUN = re.compile(r"(.)\1\1")
 _RUNS = re.compile(r"(.)\1*", re.DOTALL)
 _SIGNS = re.compile(r"[a-z]")
+_PIECE = 60
+
+
+def _pieces(word: str) -> list[str]:
+    """Parts of at most ``_PIECE`` characters that cover a word; each overlaps half of the one before."""
+    step = _PIECE // 2
+    return [word[k:k + _PIECE] for k in range(0, max(1, len(word) - step), step)]
 
 
 @dataclass
@@ -93,13 +100,14 @@ class Restorer:
         self.model, self.known = model, {}
 
     def word(self, raw: str) -> str:
+        """The word without its disguise; a long disguised one comes as overlapping pieces between spaces."""
         found = self.known.get(raw)
         if found is None:
             found = raw.strip(_EDGES)
             if found and not found.isalpha() or _LONG_RUN.search(found):
                 core = found.rstrip("$@").strip(_EDGES) if found[-3:] in ("$$$", "@@@") else found
-                if len(core) <= 60 and _SIGNS.search(core) and (not core.isalpha() or _LONG_RUN.search(core)):
-                    core = restore(core, self.model)
+                if _SIGNS.search(core) and (not core.isalpha() or _LONG_RUN.search(core)):
+                    core = " ".join(restore(p, self.model) for p in _pieces(core))
                 found = core
             if len(self.known) > self.KEPT:
                 self.known.clear()
@@ -107,7 +115,7 @@ class Restorer:
         return found
 
     def words(self, text: str | None) -> Counter:
-        """Restored words of a text with their counts, single letters in a row read as one word."""
+        """Restored words of a text with their counts, single letters in a row read as one word or, if many, as pieces that cover them."""
         raw = (text or "").lower().split()
         single = [k for k, w in enumerate(raw) if len(w) == 1]
         spelled: Counter = Counter()
@@ -115,12 +123,12 @@ class Restorer:
         for k in range(1, len(single) + 1):
             if k == len(single) or single[k] != single[k - 1] + 1:
                 if k - start >= 3:
-                    spelled["".join(raw[single[start]:single[k - 1] + 1])[:60]] += 1
+                    spelled.update(_pieces("".join(raw[single[start]:single[k - 1] + 1])))
                 start = k
         out: Counter = Counter()
         for w, n in (Counter(raw) + spelled).items():
-            out[self.word(w)] += n
-        out.pop("", None)
+            for part in self.word(w).split():
+                out[part] += n
         return out
 
 

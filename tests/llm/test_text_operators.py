@@ -17,7 +17,7 @@ from docloom.llm.mixing import mix_sources
 from docloom.llm.ngram_join import jaccard_components
 from docloom.llm.personal_data import find_personal_data
 from docloom.llm.pieces import Transducer, encode_documents
-from docloom.llm.toxicity import CharacterModel, restore, score_toxicity, train_toxicity
+from docloom.llm.toxicity import CharacterModel, Restorer, restore, score_toxicity, train_toxicity
 from docloom.llm.training_order import permuted, read_slots, write_training_order
 
 WORDS = [f"w{k}" for k in range(40)]
@@ -138,14 +138,25 @@ def test_shortest_path_takes_the_best_weights():
     assert model.shortest_path("é") == [10 + b for b in "é".encode()]
 
 
-def test_disguised_words_are_restored():
+@pytest.fixture(scope="module")
+def letters() -> CharacterModel:
     counts: Counter = Counter()
     for word in ["idiot", "stupid", "clown", "the", "line", "road"] * 40:
         for k in range(len(word) + 1):
             for n in (1, 2, 3):
                 counts[f"^^{word}$"[k + 3 - n:k + 3]] += 1
-    model = CharacterModel(dict(counts))
-    assert [restore(w, model) for w in ("1d10t", "iiidiooot", "s7up!d", "cl.o.w.n")] == ["idiot", "idiot", "stupid", "clown"]
+    return CharacterModel(dict(counts))
+
+
+def test_disguised_words_are_restored(letters):
+    assert [restore(w, letters) for w in ("1d10t", "iiidiooot", "s7up!d", "cl.o.w.n")] == ["idiot", "idiot", "stupid", "clown"]
+
+
+def test_long_disguises_are_read_to_their_end(letters):
+    for before in range(90, 160, 7):  # made-up texts, the insult at different places of the pieces
+        road = ("theroadline" * 20)[:before]
+        for text in (" ".join(f"{road}idiot{road}"), f"{road}1d10t{road}"):
+            assert any("idiot" in w for w in Restorer(letters).words(text)), text
 
 
 def test_toxicity_is_learned_and_holds_out(spark):
