@@ -54,7 +54,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their target weights."""
     taken = mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies"))
-    return (_rows(docs).join(taken, F.col("key") == F.col("id"))
+    return (_rows(docs).join(taken, F.col("key").eqNullSafe(F.col("id")))
             .select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).select("row.*"))
 
 
