@@ -36,7 +36,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop passages seen in earlier documents, and documents that nothing remains of."""
-    emptied = F.col("text").isNotNull() & (F.trim("text") == "") & (F.col("n_chars") > F.length("text"))
+    emptied = F.col("text").isNotNull() & ~F.col("text").rlike(r"\S") & (F.col("n_chars") > F.length("text"))
     kept = drop_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return kept

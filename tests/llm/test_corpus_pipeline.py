@@ -8,3 +8,9 @@ import corpus_pipeline
 def test_mixing_keeps_documents_without_id(spark):
     docs = spark.createDataFrame([(None, "one two three", "a"), (1, "four five six", "a")], "doc_id long, text string, source string")
     assert {r.doc_id for r in corpus_pipeline.mix_to_weights(spark, docs, "").collect()} == {None, 1}
+
+
+def test_documents_left_with_line_breaks_only_go(spark):
+    text = "first line\n\nsecond line\n\nthird line\n\n"
+    docs = spark.createDataFrame([(k, text, len(text)) for k in (1, 2)], "doc_id long, text string, n_chars int")
+    assert [r.doc_id for r in corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()] == [1]
