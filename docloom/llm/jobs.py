@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docloom.llm import (
     context_tree,
+    exact_index,
     line_dedup,
     mixing,
     neighbours,
@@ -90,3 +91,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     rows = _table(spark, data_dir, "embeddings")
     return neighbours.nearest_neighbours(rows, rows.where("vec_id % 100 = 0"))
+
+
+def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which row stays of every group of documents that differ in white space alone."""
+    entries = exact_index.write_index(_table(spark, data_dir, "documents"), fresh_dir(spark, "exact_index"))
+    return exact_index.copy_groups(entries)
