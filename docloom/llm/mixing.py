@@ -12,6 +12,10 @@ from docloom.llm.store import settle
 WORDS = "regexp_count(coalesce(text, ''), '[^\\\\x20\\\\x09-\\\\x0D]+')"
 
 
+#: Tells rows apart that share a doc_id or have none.
+ROW_KEY = "xxhash64(doc_id is null, doc_id, source is null, source, text is null, text)"
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3) -> DataFrame:
     """Share the total size of all sources by weight.
 
@@ -50,10 +54,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
 
     ``docs`` needs ``doc_id``, ``source`` and ``text``.  Returns one row per
     input row: doc_id, size (words), source_size, target, copies, taken (words).
-    Null and blank texts have size 0; null sources form one source.
+    Null and blank texts have size 0; null sources form one source.  ``row_key``
+    identifies the row by what it holds.
     """
     spread = (F.xxhash64(F.col("doc_id"), F.lit(seed)) % 64 + 64) % 64
-    rows = settle(docs.select("doc_id", "source", F.expr(WORDS).cast("long").alias("size"))
+    rows = settle(docs.select("doc_id", "source", F.expr(ROW_KEY).alias("row_key"), F.expr(WORDS).cast("long").alias("size"))
                   .withColumn("step", F.floor(F.log2(F.col("size") + 1) * 8).cast("int")).withColumn("cell", spread))
     cells = rows.groupBy("source", "step", "cell").agg(F.count("*").alias("n"), F.sum("size").alias("words"))
     along = Window.partitionBy("source").orderBy("step", "cell").rowsBetween(Window.unboundedPreceding, -1)
@@ -62,7 +67,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
     groups = starts.alias("s").join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source"))).select(
         F.col("s.source").alias("of"), F.col("step").alias("of_step"), F.col("cell").alias("of_cell"),
         "before", "source_size", "target")
-    place = F.row_number().over(Window.partitionBy("source", "step", "cell").orderBy("size", "doc_id"))
+    place = F.row_number().over(Window.partitionBy("source", "step", "cell").orderBy("size", "doc_id", "row_key"))
     placed = rows.withColumn("place", place).join(
         groups, F.col("source").eqNullSafe(F.col("of")) & (F.col("step") == F.col("of_step")) & (F.col("cell") == F.col("of_cell")))
     # expected copies as a whole number of 2**-32 keeps the running sum exact
@@ -73,4 +78,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
     crossed = lambda k: F.floor((rate * k + offset) / F.lit(unit).cast("decimal(20,0)"))
     copies = (crossed(through) - crossed(through - 1)).cast("long")
     return placed.withColumn("copies", copies).select(
-        "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), "row_key")
+
+
+def take_mix(docs: DataFrame, **options: object) -> DataFrame:
+    """The documents themselves as a mix takes them: each row as often as ``mix_sources`` says.
+
+    Rows alike in doc_id, source and text share their copies evenly.
+    """
+    taken = mix_sources(docs, **options).groupBy("row_key").agg(F.avg("copies").alias("share")).where("share > 0")
+    rows = docs.select(F.struct("*").alias("row"), F.expr(ROW_KEY).alias("key"), F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("at"))
+    copies = (F.floor((F.col("at") + 1) * F.col("share")) - F.floor(F.col("at") * F.col("share"))).cast("int")
+    return (rows.join(taken, F.col("key") == F.col("row_key")).withColumn("copies", copies).where("copies > 0")
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from docloom.llm.context_tree import END, kt_code, score_texts
 from docloom.llm.line_dedup import drop_repeated_lines
-from docloom.llm.mixing import mix_sources
+from docloom.llm.mixing import mix_sources, source_targets, take_mix
 from docloom.llm.ngram_join import jaccard_components
 from docloom.llm.personal_data import find_personal_data
 from docloom.llm.pieces import Transducer, encode_documents
@@ -163,7 +163,7 @@ def test_toxicity_is_learned_and_holds_out(spark):
     r = np.random.default_rng(2)
     rows = [(k, " ".join([*r.choice(WORDS, 40), *(["vile", "nasty"] if k % 4 == 0 else [])]), int(k % 4 == 0)) for k in range(400)]
     docs = spark.createDataFrame(rows + [(500, None, None), (501, "", None)], "doc_id long, text string, toxic int")
-    scored = score_toxicity(docs, train_toxicity(docs.where("doc_id % 2 = 0 or doc_id % 3 = 0"))).toPandas()
+    scored = score_toxicity(docs, train_toxicity(docs, docs.where("doc_id % 2 = 0 or doc_id % 3 = 0"))).toPandas()
     known = scored[scored.doc_id < 400]
     assert ((known.toxicity >= 0.3) == (known.toxic == 1)).mean() > 0.99
     assert (scored[scored.doc_id >= 500].toxicity < 0.3).all()
@@ -214,3 +214,26 @@ def test_training_order_round_trip(spark, docs, texts, tmp_path):
     assert got - want == Counter({len(ranks): got[len(ranks)] - want[len(ranks)]}) - Counter() and not want - got
     assert {i for ids in index.doc_ids for i in ids} == set(texts)
     assert re.fullmatch(r"shard-\d{8}\.bin", sorted(p.name for p in (tmp_path / "order").glob("shard*.bin"))[0])
+
+
+def test_repeated_ids_lose_no_unique_text(spark):
+    shared, own = "\n".join(f"shared line {k}" for k in range(4)), "\n".join(f"own line {k}" for k in range(4))
+    docs = spark.createDataFrame([(1, shared), (5, shared), (5, own), (None, shared)], "doc_id long, text string")
+    assert sorted(r["text"] for r in drop_repeated_lines(docs).collect()) == sorted(["", own, shared, shared])
+
+
+def test_texts_with_little_left_go(spark):
+    lines = [f"line {k} of the first text" for k in range(20)]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join([*lines, "one more"])), (3, "\n".join([*lines[:5], *"abcdefgh"]))],
+                                 "doc_id long, text string")
+    kept = {r["doc_id"]: r["text"] for r in drop_repeated_lines(docs, least_left=0.01).collect()}
+    assert kept == {1: "\n".join(lines), 2: "one more", 3: "\n".join("abcdefgh")}
+    assert {r["doc_id"] for r in drop_repeated_lines(docs, least_left=0.05).collect()} == {1, 3}
+
+
+def test_mix_takes_rows_without_id_by_their_own_share(spark):
+    rows = [(None, f"{k} " * 10, "a") for k in range(40)] + [(None, "same words here", "b")] * 30 + [(k, "x " * 10, "c") for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    targets = {r["source"]: r["target"] for r in source_targets(spark.createDataFrame([("a", 400), ("b", 90), ("c", 600)], "source string, source_size long")).collect()}
+    words = {r["source"]: r["n"] for r in take_mix(docs).groupBy("source").agg(F.sum(F.size(F.split(F.trim("text"), " "))).alias("n")).collect()}
+    assert all(abs(words[s] - targets[s]) <= 12 for s in targets)
