@@ -33,7 +33,7 @@ def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document, learning from the labels of three folds out of four."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.train_toxicity(docs.join(labels, "doc_id").where(_fold(4) != 2))
+    model = toxicity.train_toxicity(docs, labels.where(_fold(4) != 2))
     return toxicity.score_toxicity(docs, model, "score").select(
         "doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
@@ -51,7 +51,7 @@ def jaccard_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mix_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a weighted mix of the sources takes from each document."""
-    return mixing.mix_sources(_table(spark, data_dir, "documents")).drop("copies")
+    return mixing.mix_sources(_table(spark, data_dir, "documents")).drop("copies", "row_key")
 
 
 def encode_document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,18 +11,19 @@ share of weighted words into a score.
 from __future__ import annotations
 
 import re
-from array import array
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from math import exp, log, log1p
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docloom.llm.store import settle
+from docloom.llm.words import text_slices
 
 #: Letters that a character may stand for in a disguised word.
 LOOKALIKES = {"0": "o", "1": "il", "!": "il", "|": "il", "3": "e", "4": "a", "@": "a", "5": "s", "$": "s",
@@ -37,6 +38,8 @@ _LONG_RUN = re.compile(r"(.)\1\1")
 _RUNS = re.compile(r"(.)\1*", re.DOTALL)
 _SIGNS = re.compile(r"[a-z]")
 _PIECE = 60
+#: Codes after the letters' 0 to 25: what may border a word, and what breaks it.
+_EDGE, _OTHER = 26, 27
 
 
 def _pieces(word: str) -> list[str]:
@@ -187,35 +190,55 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
     return tuple(w)
 
 
-def train_toxicity(examples: DataFrame, most: int = 6000, features: int = 400) -> ToxicityModel:
-    """Learn from labelled texts (doc_id, text, toxic 0/1).
-
-    Fits on ``most`` examples, chosen by a hash of their id, and keeps the
-    ``features`` words and word parts that speak most for the toxic class.
-    Null labels are left out.  Without examples of both classes every text
-    gets the same score.
-    """
-    rows = settle(examples.where("toxic is not null").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-                  .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).repartition(32, "doc_id"))
-
-    def letters(frames):
-        seen: Counter = Counter()
-        for f in frames:
-            for text in f["text"]:
-                for w, n in Counter((text or "").lower().split()).items():
-                    w = w.strip(_EDGES)
-                    if w and w.isascii() and w.isalpha():
-                        w = f"^^{w}$"
-                        for k in range(2, len(w)):
-                            seen[w[k - 2:k + 1]] += n
-        yield pd.DataFrame({"gram": _strings(seen), "n": array("d", seen.values())})
-
-    grams = rows.mapInPandas(letters, "gram string, n double").groupBy("gram").agg(F.sum("n").alias("n")).collect()
+def _trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the letter trigrams of runs of letters between spaces or edge signs; other characters break them."""
+    kind = np.full(256, _OTHER)
+    kind[[32, 9, 10, 11, 12, 13, *_EDGES.encode()]] = _EDGE
+    for k, letter in enumerate(ALPHABET.encode()):
+        kind[letter] = kind[letter - 32] = k
+    seen = np.zeros(28 ** 3, np.int64)
+    for batch in batches:
+        for _, _, data, offsets in text_slices(batch["text"]):
+            row = np.insert(kind[data], offsets, _EDGE)
+            code = (row[:-2] * 28 + row[1:-1]) * 28 + row[2:]
+            seen += np.bincount(code[row[1:-1] < _EDGE], minlength=len(seen))
+    code = np.flatnonzero(seen)
+    yield pa.record_batch({"code": code, "n": seen[code]})
+
+
+def letter_model(texts: DataFrame) -> CharacterModel:
+    """Count letter trigrams over every ``text``; at most 28^3 sums reach the driver."""
     counts: dict[str, float] = defaultdict(float)
-    for gram, n in grams:  # at most 28 ** 3 rows
-        for k in (0, 1, 2):
+    for code, n in texts.select("text").mapInArrow(_trigrams, "code long, n long").groupBy("code").agg(F.sum("n")).collect():
+        first, middle, last = code // 784, code // 28 % 28, code % 28
+        if _OTHER in (first, last):
+            continue
+        if first == _EDGE:
+            counts[f"^^{ALPHABET[middle]}"] += n
+        gram = f"{'^' if first == _EDGE else ALPHABET[first]}{ALPHABET[middle]}{'$' if last == _EDGE else ALPHABET[last]}"
+        counts[gram] += n
+    for gram, n in list(counts.items()):
+        for k in (1, 2):
             counts[gram[k:]] += n
-    restorer = Restorer(CharacterModel(dict(counts)))
+    return CharacterModel(dict(counts))
+
+
+def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = 6000, features: int = 400) -> ToxicityModel:
+    """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0/1).
+
+    Letters are counted in all texts.  Words and the curve are learned from
+    ``most`` labelled documents, chosen by a hash of their id before any text is
+    fetched, and the ``features`` words and word parts that speak most for the
+    toxic class are kept.  Null labels are left out, a document labelled both
+    ways is toxic, and of rows that share an id the smallest text is read.
+    Without examples of both classes every text gets the same score.
+    """
+    ids = docs.select("doc_id")
+    picked = (labels.where("toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+              .join(ids, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    rows = settle(docs.select("doc_id", "text").join(F.broadcast(settle(picked)), "doc_id")
+                  .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).repartition(32, "doc_id"))
+    restorer = Restorer(letter_model(docs))
 
     def words(frames):
         for f in frames:
