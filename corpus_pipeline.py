@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.llm.line_dedup import drop_repeated_lines
-from docloom.llm.mixing import mix_sources
+from docloom.llm.mixing import take_mix
 from docloom.llm.ngram_join import jaccard_components
 from docloom.llm.pieces import encode_documents
 from docloom.llm.toxicity import score_toxicity, train_toxicity
 from docloom.session import fresh_dir
 
 REJECT_FROM = 0.3
+SIMILAR = 0.8  # the share that two documents have in common if they count as near copies
 
 
 def _rows(docs: DataFrame) -> DataFrame:
@@ -29,19 +30,17 @@ def _rows(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that a model learned from ``labels`` doesn't call toxic."""
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
-    model = train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = train_toxicity(docs, labels)
     scored = docs.select(F.struct("*").alias("row"), "text")
     return score_toxicity(scored, model, "score").where(F.col("score") < REJECT_FROM).select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop passages seen in earlier documents, and documents that nothing remains of."""
-    emptied = F.col("text").isNotNull() & ~F.col("text").rlike(r"\S") & (F.col("n_chars") > F.length("text"))
-    kept = drop_repeated_lines(docs)
+    """Drop passages seen in earlier documents, and documents that consist almost wholly of them."""
+    kept = drop_repeated_lines(docs, least_left=1 - SIMILAR)
     if "n_chars" not in docs.columns:
         return kept
-    return kept.where(~F.coalesce(emptied, F.lit(False))).withColumn(
-        "n_chars", F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
+    return kept.withColumn("n_chars", F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,9 +52,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their target weights."""
-    taken = mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies"))
-    return (_rows(docs).join(taken, F.col("key").eqNullSafe(F.col("id")))
-            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).select("row.*"))
+    return take_mix(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
