@@ -37,7 +37,11 @@ def as_map(v: Column) -> Column:
 
 
 def value_kind(v: Column) -> Column:
-    """The JSON kind of a value, recognising Extended JSON wrappers."""
+    """The JSON kind of a value, recognising Extended JSON wrappers.
+
+    A number counts as written: ``1.0`` is kept as a decimal without places
+    though it would fit a bigint, which an integer never is.
+    """
     schema = F.schema_of_variant(v)
     keys = F.map_keys(as_map(v))
     wrapper = F.lit(None).cast("string")
@@ -47,7 +51,8 @@ def value_kind(v: Column) -> Column:
         F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
         .when(schema == "STRING", "string")
         .when(
-            schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | schema.rlike(r"^DECIMAL\(\d+,0\)$"),
+            schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
+            | (schema.rlike(r"^DECIMAL\(\d+,0\)$") & get(v, "$", "bigint").isNull()),
             "integer",
         )
         .when(schema.startswith("DECIMAL") | schema.isin("DOUBLE", "FLOAT"), "fraction")
@@ -63,19 +68,23 @@ def id_text(v: Column, kind: Column) -> tuple[Column, Column]:
 
     ``kind`` is ``value_kind(v)``, computed once by the caller.  An object id
     gives its hex digits as written, a number its decimal digits (also when
-    wrapped as a long), a string itself.  Absent or null gives null.  A
-    wrapper object's JSON text is never returned.
+    wrapped as a long or decimal), a date or binary the text inside its wrapper,
+    a string itself.  Absent or null gives null.  A wrapper object's JSON text
+    is never returned; ids that are plain objects or arrays give theirs.
     """
     text = (
         F.when(kind == "oid", get(v, '$["$oid"]', "string"))
         .when(kind == "long", get(v, '$["$numberLong"]', "string"))
+        .when(kind == "decimal", get(v, '$["$numberDecimal"]', "string"))
+        .when(kind == "date", F.coalesce(get(v, '$["$date"]["$numberLong"]', "string"), get(v, '$["$date"]', "string")))
+        .when(kind == "binary", F.coalesce(get(v, '$["$binary"].base64', "string"), get(v, '$["$binary"]', "string")))
         .when(kind.isin("integer", "fraction", "string"), get(v, "$", "string"))
         .when(kind.isNotNull(), F.to_json(v))
     )
     id_kind = (
         F.when(kind.isNull(), "missing")
         .when(kind == "oid", "oid")
-        .when(kind.isin("integer", "fraction", "long"), "number")
+        .when(kind.isin("integer", "fraction", "long", "decimal"), "number")
         .when(kind == "string", "string")
         .otherwise("other")
     )

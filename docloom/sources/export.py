@@ -33,13 +33,11 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``line_kind``, ``doc`` (the parsed object, null unless a document) and ``fractions``.
+    """Add ``line_kind`` and ``doc`` (the parsed object, null unless a document).
 
     The body is parsed as the first item of an array that a known item closes,
     so text after the first value makes the line malformed instead of being
-    ignored by the parser.  ``fractions`` lists the keys whose numbers are
-    written with a fraction or exponent, which the parsed form no longer tells
-    (``1.0`` is kept as 1).
+    ignored by the parser.
     """
     text = F.btrim(F.col(body), F.lit(SPACE_CHARS))
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_CLOSE}"]')))
@@ -51,11 +49,8 @@ def classify_lines(lines: DataFrame, body: str = "body") -> DataFrame:
         .when(~text.startswith("{"), F.lit(NOT_OBJECT))
         .otherwise(F.lit(DOCUMENT))
     )
-    written = F.from_json(text, "map<string,string>")
-    fractions = F.map_keys(F.map_filter(written, lambda _, v: v.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$") & v.rlike("[.eE]")))
     return (lines.withColumn("_first", first).withColumn("line_kind", kind)
-            .withColumn("doc", F.when(F.col("line_kind") == DOCUMENT, F.col("_first")))
-            .withColumn("fractions", F.when(F.col("line_kind") == DOCUMENT, fractions)).drop("_first"))
+            .withColumn("doc", F.when(F.col("line_kind") == DOCUMENT, F.col("_first"))).drop("_first"))
 
 
 def document_lines(lines: DataFrame, body: str = "body") -> DataFrame:
@@ -65,12 +60,9 @@ def document_lines(lines: DataFrame, body: str = "body") -> DataFrame:
 
 def document_fields(docs: DataFrame) -> DataFrame:
     """One row per top-level key of every document: ``field``, ``value``, ``kind``."""
-    keep = [c for c in docs.columns if c not in ("doc", "fractions")]
-    fields = docs.select(*keep, "fractions", F.explode(xj.as_map(F.col("doc"))).alias("field", "value"))
-    kind = xj.value_kind(F.col("value"))
-    written = F.coalesce(F.array_contains("fractions", F.col("field")), F.lit(False))
-    return fields.withColumn("kind", kind).withColumn(
-        "kind", F.when((F.col("kind") == "integer") & written, "fraction").otherwise(F.col("kind"))).drop("fractions")
+    keep = [c for c in docs.columns if c != "doc"]
+    fields = docs.select(*keep, F.explode(xj.as_map(F.col("doc"))).alias("field", "value"))
+    return fields.withColumn("kind", xj.value_kind(F.col("value")))
 
 
 def with_kinds(df: DataFrame, fields: list[str], doc: str = "doc") -> DataFrame:
