@@ -179,7 +179,7 @@ def ingest_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw conversation export end to end and return the load report."""
     ns, root = _workspace(spark, "ingest")
     lines = read_table(spark, data_dir, "convo_export")
-    return ingest.ingest_collection(spark, lines, ns, "conversations", root)
+    return ingest.ingest_collection(spark, lines, ns, "conversations", root).drop("warnings")
 
 
 def ingest_collection_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +254,7 @@ def ingest_typed_source(spark: SparkSession, data_dir: str) -> DataFrame:
     ns, root = _workspace(spark, "typed")
     docs = read_table(spark, data_dir, "convo_docs")
     ingest.ingest_typed(spark, docs.limit(0), ns, "conversations", root)
-    return ingest.ingest_typed(spark, docs, ns, "conversations", root)
+    return ingest.ingest_typed(spark, docs, ns, "conversations", root).drop("warnings")
 
 
 def list_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

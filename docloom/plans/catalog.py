@@ -94,6 +94,11 @@ def register_table(
     Registering again with the same folder is accepted as is; another folder
     (or ``replace``) re-points the name.  Partition folders are discovered,
     so a partitioned table never reads as empty.
+
+    If the new files have the table's schema, a single catalog change moves the
+    name, and readers always find either the old or the new files.  A table
+    that changes its schema or is partitioned takes two renames, between which
+    the name is missing for a moment.
     """
     exists = spark.catalog.tableExists(table)
     if exists and not replace:
@@ -102,6 +107,11 @@ def register_table(
             if partitioned:
                 spark.catalog.recoverPartitions(table)
             return
+    if exists and not partitioned and _same_layout(spark, table, path):
+        name = ".".join(map(quoted, table.split(".")))
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{_escaped(path)}'")
+        spark.catalog.refreshTable(table)
+        return
     # the new table exists in full before the old one gives up its name
     fresh = f"{table}_{fresh_name('new')}" if exists else table
     spark.catalog.createTable(fresh, path=path, source="parquet")
@@ -118,6 +128,18 @@ def register_table(
         spark.sql("DROP TABLE IDENTIFIER(:t)", args={"t": old})
 
 
+def _escaped(text: str) -> str:
+    return text.replace("\\", "\\\\").replace("'", "\\'")
+
+
+def _same_layout(spark: SparkSession, table: str, path: str) -> bool:
+    """Whether an unpartitioned Parquet table has exactly the columns of the files under ``path``."""
+    if any(c.isPartition for c in spark.catalog.listColumns(table)):
+        return False
+    provider = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:t)", args={"t": table}).where("col_name = 'Provider'").first()
+    return provider is not None and provider["data_type"].lower() == "parquet" and spark.table(table).schema == spark.read.parquet(path).schema
+
+
 def run_sql(spark: SparkSession, sql: str, args: dict | None = None) -> DataFrame:
     """Run a (parameterised) query; parse and analysis errors raise here."""
     return spark.sql(sql, args=args) if args else spark.sql(sql)

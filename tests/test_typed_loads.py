@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from docloom.plans import catalog, ingest, publish, sinks
 from docloom.session import fresh_dir, fresh_name
@@ -72,8 +73,8 @@ def test_old_table_outlives_failed_routes(spark, monkeypatch, step):
     else:
         rename = catalog._rename
         monkeypatch.setattr(catalog, "_rename", lambda s, t, to: fail() if "_new" in t else rename(s, t, to))
-    with pytest.raises(RuntimeError):
-        publish.publish_with_fallback(spark.range(9), f"{ns}.t", root)
+    with pytest.raises(RuntimeError):  # other columns, so that the table can't just be pointed at new files
+        publish.publish_with_fallback(spark.range(9).withColumn("more", F.lit(1)), f"{ns}.t", root)
     monkeypatch.undo()
     assert spark.table(f"{ns}.t").count() == 3
     sinks.replace_table(spark.range(5), f"{ns}.t", root)
