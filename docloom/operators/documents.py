@@ -74,20 +74,18 @@ def dedupe_latest_version(docs: DataFrame) -> DataFrame:
 def duplicate_id_report(docs: DataFrame) -> DataFrame:
     """Ids held by more than one row, telling exact copies from versions.
 
-    Only rows of repeated ids are compared on all columns.  After the semi
-    join the rows are hash-partitioned by ``_id``, which already clusters the
-    whole-row grouping, so the comparison adds no second shuffle.
+    Rows are reduced to their id, version and a digest of all columns before
+    they are shuffled, and equal ones are combined before that.
     """
-    repeated = docs.groupBy("_id").count().filter(F.col("count") > 1).select("_id")
-    candidates = docs.join(repeated, "_id", "left_semi")
-    per_row = candidates.groupBy(*docs.columns).agg(F.count(F.lit(1)).alias("n"))
+    row = F.unhex(F.sha2(to_json_text(F.struct(*[F.col(c) for c in docs.columns]), ignore_null_fields=False), 256))
+    per_row = docs.select("_id", "version", row.alias("row")).groupBy("_id", "version", "row").agg(F.count(F.lit(1)).alias("n"))
     return per_row.groupBy("_id").agg(
         F.sum("n").alias("rows"),
         F.count_distinct("version").alias("versions"),
         (F.sum("n") - F.count(F.lit(1))).alias("exact_copies"),
         F.min("version").alias("min_version"),
         F.max("version").alias("max_version"),
-    )
+    ).where("rows > 1")
 
 
 def field_null_profile(df: DataFrame) -> DataFrame:

@@ -51,8 +51,10 @@ def standardised(features: DataFrame) -> DataFrame:
 def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
     """Assign every user to one of ``k`` clusters and give the distance to its centroid.
 
-    Lloyd iterations run until assignments stop changing, so every centroid
-    is the mean of its members and every user's own centroid is the nearest.
+    Lloyd iterations run until no user changes cluster, so every centroid is the
+    mean of its members and every user's own centroid is the nearest.  A cluster
+    that loses all members starts again at the user farthest from any centroid,
+    as long as some user lies off its own.
     """
     shared_root(features.sparkSession)
     z = standardised(features).checkpoint()
@@ -60,17 +62,21 @@ def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 11) -> DataFram
     model = KMeans(k=k, seed=seed, maxIter=30, tol=1e-9, featuresCol="features",
                    predictionCol="cluster").fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
+    centers += [[float("inf")] * len(FEATURES)] * (k - len(centers))
     assigned = _assign(z, centers)
     while True:
-        means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in FEATURES]).collect()
-        new_centers = [list(c) for c in centers]
-        for r in means:
-            new_centers[r["cluster"]] = [float(r[c]) for c in FEATURES]
-        if all(abs(a - b) < 1e-12 for c1, c2 in zip(centers, new_centers) for a, b in zip(c1, c2)):
-            break
-        centers = new_centers
-        assigned = _assign(z, centers)
-    return assigned.select("user_id", F.col("cluster").cast("int"), "distance")
+        means = {r["cluster"]: [float(r[c]) for c in FEATURES]
+                 for r in assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in FEATURES]).collect()}
+        lost = [i for i in range(k) if i not in means]
+        far = assigned.where("distance > 0").orderBy(F.desc("distance"), "user_id").limit(1).collect() if lost else []
+        if far:
+            means[lost[0]] = [float(far[0][c]) for c in FEATURES]
+        centers = [means.get(i, centers[i]) for i in range(k)]
+        after = _assign(z, centers)
+        moved = after.select("user_id", F.col("cluster").alias("now")).join(assigned, "user_id").where("now <> cluster")
+        if not far and moved.isEmpty():
+            return after.select("user_id", F.col("cluster").cast("int"), "distance")
+        assigned = after
 
 
 def _assign(z: DataFrame, centers: list[list[float]]) -> DataFrame:

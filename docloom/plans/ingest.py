@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from docloom.plans.catalog import create_namespace, qualified
 from docloom.plans.publish import publish_with_fallback
-from docloom.plans.sinks import clear_marker, csv_preview, empty_marker, read_csv_preview, preview_schema, read_marker
+from docloom.plans.sinks import clear_marker, csv_preview, empty_marker, preview_schema, read_csv_preview, read_marker, replace_table
 from docloom.plans.verify import verify_load
 from docloom.session import path_exists, quoted, shared_root
 from docloom.sources import export, nested
@@ -155,12 +155,16 @@ def load_with_quarantine(
     """Publish decoded documents and the rejected lines as two tables; return both counts.
 
     Rejected lines never fail the load: they are rows of the quarantine table
-    with their reason.
+    with their reason.  Lines are parsed once; both tables are written from that
+    snapshot, which keeps the text of rejected lines only.
     """
-    from docloom.plans.sinks import replace_table
-
     create_namespace(spark, namespace)
     base = f"{warehouse.rstrip('/')}/{namespace}"
-    loaded = replace_table(export.decode_typed_values(lines), qualified(namespace, table), f"{base}/{table}")
-    rejected = replace_table(export.quarantine(lines), qualified(namespace, quarantine_table), f"{base}/{quarantine_table}")
-    return {"loaded": loaded, "quarantined": rejected}
+    shared_root(spark)
+    kind = F.col("line_kind")
+    rejected = F.when(kind != export.DOCUMENT, F.col("body"))
+    lines = export.classify_lines(lines).select("line_id", "file_name", "line_no", "line_kind", "doc", rejected.alias("body")).checkpoint()
+    documents = export.decode_documents(lines.where(kind == export.DOCUMENT).select("line_id", "doc"))
+    reasons = lines.where(kind != export.DOCUMENT).select("line_id", "file_name", "line_no", kind.alias("reason"), "body")
+    return {"loaded": replace_table(documents, qualified(namespace, table), f"{base}/{table}"),
+            "quarantined": replace_table(reasons, qualified(namespace, quarantine_table), f"{base}/{quarantine_table}")}

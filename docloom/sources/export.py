@@ -180,30 +180,27 @@ def schema_drift_by_file(lines: DataFrame) -> DataFrame:
 
 
 def is_empty(lines: DataFrame) -> DataFrame:
-    """Per file: document lines, distinct keys, and whether the source is empty."""
-    files = lines.select("file_name").distinct()
-    docs = document_lines(lines)
-    n_docs = docs.groupBy("file_name").agg(F.count(F.lit(1)).alias("documents"))
-    n_fields = _file_fields(lines).groupBy("file_name").agg(F.count(F.lit(1)).alias("fields"))
-    out = files.join(n_docs, "file_name", "left").join(n_fields, "file_name", "left")
-    documents = F.coalesce("documents", F.lit(0)).cast("bigint")
-    fields = F.coalesce("fields", F.lit(0)).cast("bigint")
-    return out.select(
-        "file_name",
-        documents.alias("documents"),
-        fields.alias("fields"),
-        ((documents == 0) | (fields == 0)).alias("is_empty"),
-    )
+    """Per file: document lines, distinct keys, and whether the source is empty.
+
+    Every line gives one row without a key, which counts it, and one per key.
+    """
+    is_document = (F.col("line_kind") == DOCUMENT).cast("bigint")
+    keys = F.coalesce(F.map_keys(xj.as_map(F.col("doc"))), F.array().cast("array<string>"))
+    rows = classify_lines(lines).select("file_name", is_document.alias("documents"), F.explode(F.concat(F.array(F.lit(None).cast("string")), keys)).alias("key"))
+    per_key = rows.groupBy("file_name", "key").agg(F.sum("documents").alias("n"))
+    per_file = per_key.groupBy("file_name").agg(F.max(F.when(F.col("key").isNull(), F.col("n"))).alias("documents"), F.count("key").alias("fields"))
+    return per_file.select("file_name", "documents", "fields", ((F.col("documents") == 0) | (F.col("fields") == 0)).alias("is_empty"))
 
 
 def repeated_lines_per_file(lines: DataFrame) -> DataFrame:
     """Per file, lines whose body repeats an earlier line (by line_id) anywhere.
 
-    Bodies are first counted per (body, file), which collapses a hot body such
-    as ``{}`` map-side; the earliest line of each body is then found over
-    those small per-file groups.
+    Bodies are compared by a 256-bit digest, so none is shuffled.  They are first
+    counted per (digest, file), which collapses a hot body such as ``{}``
+    map-side; the earliest line of each is then found over those small groups.
     """
-    per_body_file = lines.groupBy("body", "file_name").agg(
+    digest = F.unhex(F.sha2("body", 256)).alias("body")
+    per_body_file = lines.select(digest, "file_name", "line_id").groupBy("body", "file_name").agg(
         F.count(F.lit(1)).alias("n"), F.min("line_id").alias("first_in_file")
     )
     first_overall = F.min("first_in_file").over(Window.partitionBy("body"))

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import json
+import re
 import threading
 from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
+from docloom.jobs import documents as doc_jobs
+from docloom.jobs import export as export_jobs
 from docloom.jobs import loads
 from docloom.operators.audience import audience_by_month, daily_summaries
+from docloom.operators.changes import apply_change_events
 from docloom.operators.sampling import weighted_sample
 from docloom.plans import catalog, clustered, ingest, publish, sinks
+from docloom.plans import state_table
 from docloom.plans.diff import diff_tables, differing_branches
 from docloom.session import fresh_dir, fresh_name
 from docloom.sources import evolution, export, nested
@@ -195,3 +200,34 @@ def test_failed_side_steps_are_named(spark, step):
     lines = spark.createDataFrame([(1, '{"a": 1}' if step != "marker" else "{}")], "line_id long, body string")
     row = ingest.ingest_collection(spark, lines, *table.split("."), root, {step: broken}).first()
     assert row["warnings"] == [step] and row["ok"] == (step != "marker")
+
+
+def test_state_is_refreshed_part_by_part(spark, sf001):
+    events = spark.read.parquet(f"{sf001}/convo_changes.parquet")
+    root, batch = fresh_dir(spark, "state"), F.pmod(F.hash("resume_token"), F.lit(20))
+    whole = state_table.refresh_state(spark, root, events.where(batch > 1), parts=16)
+    assert whole["parts_rewritten"] == 16
+    late = events.where(batch <= 1)
+    few = late.where(F.col("doc_id").isin([r[0] for r in late.select("doc_id").distinct().orderBy("doc_id").limit(4).collect()]))
+    for rows in (few, late):  # events that came after later ones of their documents
+        report = state_table.refresh_state(spark, root, rows, parts=16)
+        assert 0 < report["parts_rewritten"] <= report["docs_touched"]
+    again = state_table.refresh_state(spark, root, events, parts=16)
+    want = apply_change_events(events)
+    assert (again["new_events"], again["parts_rewritten"], again["live_docs"]) == (0, 0, want.where("not deleted").count())
+    got = state_table.current_state(spark, root).select(want.columns)
+    assert got.exceptAll(want).isEmpty() and got.count() == want.count()
+
+
+@pytest.mark.parametrize(("job", "text"), [(export_jobs.export_file_manifest, "body"), (doc_jobs.duplicate_id_report, "messages")])
+def test_only_digests_are_shuffled(spark, sf0001, capsys, job, text):
+    job(spark, sf0001).explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    scanned = {m for step in steps if "Scan parquet" in step for m in re.findall(rf"\b{text}#\d+\b", step)}
+    shuffled = [step for step in steps if re.match(r"\s*\(\d+\) Exchange", step)]
+    assert scanned and shuffled and not any(name in step for step in shuffled for name in scanned)
+
+
+def test_changes_are_scanned_once(spark, sf0001, capsys):
+    apply_change_events(spark.read.parquet(f"{sf0001}/convo_changes.parquet")).explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
