@@ -72,6 +72,13 @@ def test_every_exported_value_is_in_its_column_or_rescued(spark, sf001):
     assert seen > 1000
 
 
+def test_export_files_load_by_name_and_line(spark, tmp_path):
+    (tmp_path / "a.jsonl").write_text("\n".join(DOCS))
+    table, root = _table(spark, "files")
+    report = ingest.ingest_collection(spark, export.read_export_files(spark, str(tmp_path)), *table.split("."), root).first()
+    assert report["ok"] and (report["source_lines"], report["blank_lines"], report["bad_lines"], report["loaded_rows"]) == (6, 1, 1, 4)
+
+
 def test_unsupported_type_is_refused(spark, tmp_path):
     (tmp_path / "x").write_text("{}")
     with pytest.raises(TypeError):
