@@ -1,28 +1,35 @@
 """Language-model scores by context-tree weighting over bytes.
 
-Each byte is predicted bit by bit from the bytes before it in the same word.
-For every context length there is a Krichevsky-Trofimov estimate; a node of the
-context tree weighs its own estimate against its children's by how well each
-codes the training text.  As the bytes of a word are the same wherever it
-stands, the tree is learned from, and applied to, distinct words with counts.
+Each byte of the running text is predicted bit by bit from the six bytes before
+it, across word borders.  For every context length there is a
+Krichevsky-Trofimov estimate; a node of the context tree weighs its own estimate
+against its children's by how well each codes the training text.  The tree is
+learned from, and applied to, distinct grams (a byte with its context) with
+counts, so equal passages cost their bytes once.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docloom.llm.store import settle
+from docloom.llm.words import mix, text_slices, word_hashes
 
 DEPTH = 6
 BITS = 8  # of a gram, for each context byte
-END = b"\n"  # stands for the end of a text; no word holds it
-COMMON = 200_000
+END = 255  # closes a text and stands before it; UTF-8 has no such byte
+COMMON = 2_000_000  # entries that every task holds; the others travel
+_CLEAN = np.arange(256, dtype=np.uint8)
+_CLEAN[65:91] += 32
+_CLEAN[9:14] = 32
+_CLEAN[END] = 254
+_WORD = np.int64(-2**63)  # marks keys of words; those of grams are positive
+_TOTALS = 4
 _SMALL = 16.0
 
 
@@ -48,21 +55,27 @@ def _weigh(own: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return both - np.log(2), np.exp(own - both)
 
 
-def grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's bytes with their contexts, and where each word begins.
+def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's bytes with their contexts, and where each row begins.
 
     A gram holds the context, latest byte first, and the predicted byte in its
-    lowest 8 bits.  Words are closed by a space, which also stands before them.
+    lowest 8 bits.  A-Z are lower-cased, words have one space between them.
     """
-    lead = b" " * DEPTH
-    data = np.frombuffer(b"".join(lead + (w if w == END else w + b" ") for w in words), np.uint8).astype(np.uint64)
-    sizes = np.array([len(w) + (w != END) for w in words])
-    starts = np.cumsum(sizes) - sizes
-    at = np.arange(sizes.sum()) + np.repeat(DEPTH * np.arange(1, len(words) + 1), sizes)
-    out = data[at]
-    for k in range(DEPTH):
-        out |= data[at - 1 - k] << np.uint64(8 + BITS * (DEPTH - 1 - k))
-    return out.astype(np.int64), starts
+    data = np.insert(_CLEAN[data], np.repeat(offsets, DEPTH), END)
+    after = np.append(data[1:], END)
+    data = data[(data != 32) | ((after != 32) & (after != END))]
+    data = data[(data != 32) | (np.append(END, data[:-1]) != END)]
+    borders = np.flatnonzero(data == END).reshape(-1, DEPTH)  # the first of each row is the end of a text
+    out = np.zeros(len(data) - DEPTH, np.int64)
+    for k in range(1, DEPTH + 1):
+        out <<= BITS
+        out |= data[DEPTH - k:len(data) - k]
+    out <<= 8
+    out |= data[DEPTH:]
+    real = np.ones(len(out), bool)
+    real[borders[1:, 1:] - DEPTH] = False
+    sizes = borders[1:, 0] - borders[:-1, -1]
+    return out[real], np.cumsum(sizes) - sizes
 
 
 def _shorter(node: np.ndarray) -> np.ndarray:
@@ -104,7 +117,7 @@ class Subtree:
 
 
 def _gram_scores(counts: DataFrame) -> DataFrame:
-    """log10 probability of every gram's byte: (gram, score)."""
+    """log10 probability of every gram's byte: (gram, n, score)."""
     # contexts that end alike meet in one task, many endings to a task
     groups = max(1, -(-counts.count() // 100_000))
     keyed = counts.withColumn("head", F.pmod(F.xxhash64(F.shiftright("gram", 8 + BITS * (DEPTH - 2))), F.lit(groups)))
@@ -142,44 +155,106 @@ def _gram_scores(counts: DataFrame) -> DataFrame:
                 mixed = np.where(seen, w[at] * own + (1 - w[at]) * mixed, own)
                 seen = n > 0
             total += np.log10(mixed)
-        return pd.DataFrame({"gram": gram, "score": total})
+        return pd.DataFrame({"gram": gram, "n": frame["n"], "score": total})
+
+    return keyed.groupBy("head").applyInPandas(score, "gram long, n long, score double")
 
-    return keyed.groupBy("head").applyInPandas(score, "gram long, score double")
 
+def _word_keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A key for every word of the rows, and the first word of each row and the end."""
+    hashes, first = word_hashes(data, offsets)
+    return hashes.view(np.int64) | _WORD, first
 
-def _tokens(text: str | None) -> Counter:
-    found = Counter((text or "").encode("utf-8", "surrogatepass").lower().split())
-    found[END] = 1
-    return found
 
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sum the counts of equal keys."""
+    key, n = (np.concatenate(x) for x in zip(*parts, strict=True))
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    at = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
+    return key[at], np.add.reduceat(n[order], at) if len(key) else n
 
-def _word_counts(docs: DataFrame) -> DataFrame:
-    """(token, n: in training texts, seen: in all texts)."""
+
+def _counts(docs: DataFrame, room: int = 4_000_000) -> DataFrame:
+    """How often training texts hold each word and gram of any text: (key, n)."""
 
     def run(batches):
-        learned, other = Counter(), Counter()
+        parts, held = [], 0
 
         def rows():
-            every = list(learned.keys() | other.keys())
-            n = [learned[t] for t in every]
-            out = pa.RecordBatch.from_arrays([pa.array(every, pa.binary()), pa.array(n, pa.int64()), pa.array(
-                [a + other[t] for a, t in zip(n, every, strict=True)], pa.int64())], ["token", "n", "seen"])
-            learned.clear()
-            other.clear()
-            return out
+            key, n = _merged(parts)
+            for at in range(0, len(key), 200_000):
+                yield pa.RecordBatch.from_arrays([pa.array(key[at:at + 200_000]), pa.array(n[at:at + 200_000])], ["key", "n"])
 
         for batch in batches:
-            for text, training in zip(batch.column("text").to_pylist(), batch.column("training").to_pylist(), strict=True):
-                (learned if training else other).update(_tokens(text))
-                if len(learned) + len(other) > 1_000_000:
-                    yield rows()
-        yield rows()
-
-    return (docs.select("text", "training").mapInArrow(run, "token binary, n long, seen long")
-            .groupBy("token").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")))
-
-
-def score_texts(docs: DataFrame, training: F.Column) -> DataFrame:
+            training = batch.column("training")
+            for weight, chosen in ((1, training), (0, pc.invert(training))):
+                for _, _, data, offsets in text_slices(batch.column("text").filter(chosen)):
+                    for keys in (grams(data, offsets)[0], _word_keys(data, offsets)[0]):
+                        key, n = np.unique(keys, return_counts=True)
+                        parts.append((key, n * weight))
+                        held += len(key)
+                    if held > room:
+                        parts = [_merged(parts)]
+                        held = len(parts[0][0])
+                        if held > room // 2:
+                            yield from rows()
+                            parts, held = [], 0
+        if parts:
+            yield from rows()
+
+    return docs.select("text", "training").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+class Table:
+    """A fixed number of keys with a value each, looked up in whole arrays."""
+
+    def __init__(self, key: np.ndarray, value: np.ndarray):
+        self.shift = np.uint64(64 - max(4, (2 * len(key)).bit_length()))
+        size = 1 << 64 - int(self.shift)
+        self.keys, self.values = np.full(size, -1, np.int64), np.zeros(size)
+        for turn in range(4):  # what finds no free slot in four turns is left out
+            at = self._slots(key, turn)
+            free = self.keys[at] == -1
+            self.keys[at[free]] = key[free]
+            placed = self.keys[at] == key
+            self.values[at[placed]] = value[placed]
+            key, value = key[~placed], value[~placed]
+
+    def _slots(self, key: np.ndarray, turn: int) -> np.ndarray:
+        return (mix(key.view(np.uint64) + np.uint64(turn)) >> self.shift).astype(np.int64)
+
+    def find(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Values of the keys (0 where absent), and the places of absent ones."""
+        at = self._slots(key, 0)
+        hit = self.keys[at] == key
+        out, left = np.where(hit, self.values[at], 0.0), np.flatnonzero(~hit)
+        for turn in range(1, 4):
+            at = self._slots(key[left], turn)
+            hit = self.keys[at] == key[left]
+            out[left[hit]] = self.values[at[hit]]
+            left = left[~hit]
+        return out, left
+
+
+def _commonest(counts: DataFrame, most: int) -> int:
+    """The least count that at most ``most`` keys reach."""
+    level = F.floor(F.log2(F.col("n") + 1) * 16)
+    kept, least = 0, None
+    for row in sorted(counts.groupBy(level.alias("level")).agg(F.count("*").alias("keys"), F.min("n").alias("n")).collect(), reverse=True):
+        kept += row["keys"]
+        if kept > most:
+            break
+        least = row["n"]
+    return 2**62 if least is None else least
+
+
+def _row_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of the values from each row's first one on; ``first`` ends with their number."""
+    return np.bincount(np.repeat(np.arange(len(first) - 1), np.diff(first)), values, len(first) - 1)
+
+
+def score_texts(docs: DataFrame, training: F.Column, common: int = COMMON) -> DataFrame:
     """Score every text with a tree learned from the rows where ``training`` holds.
 
     ``docs`` needs ``doc_id`` and ``text``.  Returns one row per doc_id:
@@ -188,68 +263,52 @@ def score_texts(docs: DataFrame, training: F.Column) -> DataFrame:
     score, both log10 probabilities.  ``score`` divided by the text's bytes
     gives its code length per byte.  Null and blank texts are just an end.
     Rows that repeat a doc_id are summed; null ids form one row.
+
+    The ``common`` commonest words and grams are looked up where the texts are;
+    the others are joined, so the result is the same for any ``common``.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
-    words = settle(_word_counts(docs))
-    total, distinct, size = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1)), F.count("*")).first()
-    parts = max(1, -(-size // 100_000))
-    words = words.withColumn("part", F.pmod(F.xxhash64("token"), F.lit(parts)))
-
-    def cut(frame: pd.DataFrame) -> pd.DataFrame:
-        gram, starts = grams(frame["token"].tolist())
-        sizes = np.diff(np.append(starts, len(gram)))
-        found, where = np.unique(gram, return_inverse=True)
-        return pd.DataFrame({"part": frame["part"].iat[0], "gram": found,
-                             "n": np.bincount(where, np.repeat(frame["n"].to_numpy(float), sizes)).astype(np.int64)})
-
-    used = settle(words.groupBy("part").applyInPandas(cut, "part long, gram long, n long"))
-    scores = settle(_gram_scores(settle(used.groupBy("gram").agg(F.sum("n").alias("n")))))
-
-    def add(frame: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        gram, starts = grams(frame["token"].tolist())
-        known = known.sort_values("gram")
-        each = known["score"].to_numpy()[np.searchsorted(known["gram"].to_numpy(), gram)]
-        base = np.log10((frame["n"].to_numpy() + 1) / (total + distinct + 1))
-        return pd.DataFrame({"token": frame["token"], "seen": frame["seen"], "known": frame["n"] > 0, "base": base,
-                             "score": np.add.reduceat(each, starts)})
-
-    table = settle(words.groupBy("part").cogroup(used.select("part", "gram").join(scores, "gram").groupBy("part"))
-                   .applyInPandas(add, "token binary, seen long, known boolean, base double, score double"))
-    # the commonest words, a fixed number, are scored where the texts are; only the others travel
-    common = spark.sparkContext.broadcast({bytes(r[0]): (int(r[1]), r[2], r[3]) for r in table.orderBy(
-        F.desc("seen"), "token").limit(COMMON).select("token", "known", "base", "score").toLocalIterator()})
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("training"))
+    texts = docs.where("training").count()
+    counts = settle(_counts(docs))
+    total, distinct = counts.where("key < 0 and n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    total, distinct = total + texts, distinct + (texts > 0)
+    least = _commonest(counts, common)
+    scores = _gram_scores(counts.where("key >= 0").withColumnRenamed("key", "gram"))
+    table = settle(counts.where("key < 0 and n > 0").select("key", "n", F.col("n").cast("double").alias("found"))
+                   .unionByName(scores.select(F.col("gram").alias("key"), "n", F.col("score").alias("found"))))
+    near = table.where(F.col("n") >= least).select("key", "found").toArrow()
+    shared = spark.sparkContext.broadcast((near.column("key").to_numpy(), near.column("found").to_numpy()))
 
     def split(batches):
-        near = common.value
+        known = Table(*shared.value)
+        base = lambda n: np.log10((n + 1) / (total + distinct + 1))
         for batch in batches:
-            ids, tokens, rows = [], [], []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                n = known = 0
-                base = score = 0.0
-                for t, c in _tokens(text).items():
-                    n += c
-                    if (found := near.get(t)) is None:
-                        ids.append(doc_id)
-                        tokens.append(t)
-                        rows.append((c, 0, 0, 0.0, 0.0))
-                    else:
-                        known += c * found[0]
-                        base += c * found[1]
-                        score += c * found[2]
-                ids.append(doc_id)
-                tokens.append(b" %d" % len(tokens))  # matches no word, and spreads these rows over the join's tasks
-                rows.append((0, n, known, base, score))
-            columns = list(zip(*rows, strict=True)) or [()] * 5
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(tokens, pa.binary()), *(pa.array(c, pa.int64()) for c in columns[:3]),
-                 *(pa.array(c, pa.float64()) for c in columns[3:])],
-                ["doc_id", "token", "times", "n_tokens", "n_known", "base_score", "score"])
-
-    pieces = docs.select("doc_id", "text").mapInArrow(
-        split, "doc_id long, token binary, times long, n_tokens long, n_known long, base_score double, score double")
-    rare = table.select("token", F.col("known").cast("int").alias("k"), F.col("base").alias("b"), F.col("score").alias("s"))
-    more = lambda own, each: F.sum(F.col(own) + F.coalesce(F.col("times") * F.col(each), F.lit(0)))
-    return (pieces.join(rare, "token", "left").groupBy("doc_id")
-            .agg(F.sum(F.col("n_tokens")).alias("n_tokens"), more("n_known", "k").alias("n_known"),
-                 F.lit(total).cast("long").alias("train_tokens"), more("base_score", "b").alias("base_score"), more("score", "s").alias("score")))
+            for a, b, data, offsets in text_slices(batch.column("text")):
+                ids = batch.column("doc_id").slice(a, b - a)
+                gram, starts = grams(data, offsets)
+                starts = np.append(starts, len(gram))
+                word, first = _word_keys(data, offsets)
+                coded, far_grams = known.find(gram)
+                seen, far_words = known.find(word)
+                likely = base(seen)
+                likely[far_words] = 0
+                sums = [np.diff(first) + 1.0, _row_sums(seen > 0, first) + (texts > 0), _row_sums(likely, first) + base(texts), _row_sums(coded, starts)]
+                # sums get keys that no word or gram has, spread over the join's tasks
+                spread = (mix(ids.fill_null(0).to_numpy().view(np.uint64)) >> np.uint64(8)).view(np.int64)
+                rows = np.arange(b - a)
+                row = np.concatenate([np.searchsorted(starts, far_grams, "right") - 1, np.searchsorted(first, far_words, "right") - 1, *[rows] * _TOTALS])
+                key = np.concatenate([gram[far_grams], word[far_words], *(spread | (k + 1 << 56) for k in range(_TOTALS))])
+                value = np.concatenate([np.zeros(len(far_grams) + len(far_words)), *sums])
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(row)), pa.array(key), pa.array(value)], ["doc_id", "key", "value"])
+
+    pieces = docs.select("doc_id", "text").mapInArrow(split, "doc_id long, key long, value double")
+    kind, found = F.shiftright("key", 56), F.coalesce("found", F.lit(0.0))
+    add = lambda place, here, each: F.sum(F.when(kind == place, F.col("value")).when(here, each).otherwise(0.0))
+    is_word = F.col("key") < 0
+    return (pieces.join(table.select("key", "found"), "key", "left").groupBy("doc_id")
+            .agg(add(1, F.lit(False), F.lit(0.0)).cast("long").alias("n_tokens"),
+                 add(2, is_word & (found > 0), F.lit(1.0)).cast("long").alias("n_known"),
+                 F.lit(total).cast("long").alias("train_tokens"),
+                 add(3, is_word, F.log10((found + 1) / (total + distinct + 1))).alias("base_score"),
+                 add(4, kind == 0, found).alias("score")))

@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
-from math import log10
+from functools import cache
+from math import exp, lgamma, log, log10, pi
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from docloom.llm.context_tree import END, kt_code, score_texts
+from docloom.llm.context_tree import DEPTH, kt_code, score_texts
 from docloom.llm.line_dedup import drop_repeated_lines
 from docloom.llm.mixing import mix_sources, source_targets, take_mix
 from docloom.llm.ngram_join import jaccard_components
@@ -169,26 +170,73 @@ def test_toxicity_is_learned_and_holds_out(spark):
     assert (scored[scored.doc_id >= 500].toxicity < 0.3).all()
 
 
-def test_context_tree_scores(spark):
+def _plain_tree_score(training: list[bytes], text: bytes) -> float:
+    """Context-tree weighting in plain Python, node by node; texts have single spaces and no end."""
+    lead, end = b"\xff" * DEPTH, b"\xff"
+    seen: dict[tuple[bytes, str], list[int]] = {}
+
+    def bits(t):
+        data = lead + t + end
+        for at in range(DEPTH, len(data)):
+            byte = f"{data[at]:08b}"
+            yield from ((data[at - DEPTH:at], byte[:k], int(byte[k])) for k in range(8))
+
+    for context, part, bit in (x for t in training for x in bits(t)):
+        for size in range(DEPTH + 1):
+            seen.setdefault((context[DEPTH - size:], part), [0, 0])[bit] += 1
+
+    def code(zeros, ones):
+        return lgamma(zeros + 0.5) + lgamma(ones + 0.5) - lgamma(zeros + ones + 1) - log(pi)
+
+    @cache
+    def weighted(context, part):
+        """A node's log probability and the weight of its own estimate."""
+        own = code(*seen[context, part])
+        if len(context) == DEPTH:
+            return own, 1.0
+        below = sum(weighted(c, part)[0] for c in (bytes([b]) + context for b in range(256)) if (c, part) in seen)
+        both = np.logaddexp(own, below)
+        return both - log(2), exp(own - both)
+
+    score = 0.0
+    for context, part, bit in bits(text):
+        chance, left = 0.0, 1.0
+        for size in range(DEPTH + 1):
+            node = context[DEPTH - size:], part
+            counts = seen.get(node, [0, 0])
+            last = size == DEPTH or (context[DEPTH - size - 1:], part) not in seen
+            weight = 1.0 if last else weighted(*node)[1]
+            chance += left * weight * (counts[bit] + 0.5) / (sum(counts) + 1)
+            left *= 1 - weight
+            if last:
+                break
+        score += log10(chance)
+    return score
+
+
+@pytest.mark.parametrize("common", [0, 20, 10_000])
+def test_context_tree_scores(spark, common):
     assert kt_code(np.array([2.0]), np.array([1.0]))[0] == pytest.approx(np.log(0.5 * 0.75 * (0.5 / 3)))
-    texts = {1: "the cat the dog", 2: "The cat", 3: "zebra the", 4: None}
+    texts = {1: "the cat  the dog\n", 2: "\tThe cat", 3: "zebra the", 4: None, 5: "dog the cat the", 6: " \n", 7: "thé ÿ"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    got = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") < 3).collect()}
-    counts = Counter(w for i in (1, 2) for w in [*texts[i].lower().encode().split(), END])
-    for i, t in texts.items():
-        tokens = [*(t or "").lower().encode().split(), END]
+    got = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") < 3, common).collect()}
+    words = {i: (t or "").lower().encode().split() for i, t in texts.items()}
+    counts = Counter(w for i in (1, 2) for w in [*words[i], None])
+    assert set(got) == set(texts)
+    for i, found in words.items():
+        tokens = [*found, None]
         want = sum(log10((counts[w] + 1) / (counts.total() + len(counts) + 1)) for w in tokens)
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(tokens), sum(w in counts for w in tokens), 8)
-        assert got[i].base_score == pytest.approx(want) and got[i].score < 0
-    assert got[3].score < got[2].score
+        assert got[i].base_score == pytest.approx(want)
+        assert got[i].score == pytest.approx(_plain_tree_score([b" ".join(words[k]) for k in (1, 2)], b" ".join(found)))
+    assert got[1].score > got[5].score  # the same words in another order
 
 
-def test_next_byte_chances_sum_to_one(spark):
+def test_chances_of_short_texts_sum_to_less_than_one(spark):
     letters = [chr(b) for b in range(33, 127) if not 65 <= b <= 90]
-    docs = spark.createDataFrame([(k, w) for k, w in enumerate(letters)] + [(998, ""), (999, "aa ab a b ba")], "doc_id long, text string")
-    scores = score_texts(docs, F.col("doc_id") == 999).toPandas().set_index("doc_id").score
-    words = 10 ** (scores.drop([998, 999]) - scores[998])  # each word of one letter, without the end
-    assert 0.05 < words.sum() < 1
+    docs = spark.createDataFrame([(k, w) for k, w in enumerate(["", *letters])] + [(999, "a"), (998, "b")], "doc_id long, text string")
+    scores = score_texts(docs, F.col("doc_id") >= 998).toPandas().set_index("doc_id").score
+    assert 0.05 < (10 ** scores.drop([998, 999])).sum() < 1
 
 
 def test_permutation_is_a_bijection():
