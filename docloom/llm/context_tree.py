@@ -167,12 +167,14 @@ def _word_keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Sum the counts of equal keys."""
-    key, n = (np.concatenate(x) for x in zip(*parts, strict=True))
+    """Sum the counts of equal keys; empties ``parts``, whose memory the sorting needs."""
+    key, n = np.concatenate([k for k, _ in parts]), np.concatenate([n for _, n in parts])
+    parts.clear()
     order = np.argsort(key, kind="stable")
-    key = key[order]
+    key, n = key[order], n[order]
+    del order
     at = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
-    return key[at], np.add.reduceat(n[order], at) if len(key) else n
+    return key[at], np.add.reduceat(n, at) if len(key) else n
 
 
 def _counts(docs: DataFrame, room: int = 4_000_000) -> DataFrame:
@@ -181,8 +183,7 @@ def _counts(docs: DataFrame, room: int = 4_000_000) -> DataFrame:
     def run(batches):
         parts, held = [], 0
 
-        def rows():
-            key, n = _merged(parts)
+        def rows(key, n):
             for at in range(0, len(key), 200_000):
                 yield pa.RecordBatch.from_arrays([pa.array(key[at:at + 200_000]), pa.array(n[at:at + 200_000])], ["key", "n"])
 
@@ -195,13 +196,15 @@ def _counts(docs: DataFrame, room: int = 4_000_000) -> DataFrame:
                         parts.append((key, n * weight))
                         held += len(key)
                     if held > room:
-                        parts = [_merged(parts)]
-                        held = len(parts[0][0])
+                        key, n = _merged(parts)
+                        held = len(key)
                         if held > room // 2:
-                            yield from rows()
-                            parts, held = [], 0
+                            yield from rows(key, n)
+                            held = 0
+                        else:
+                            parts.append((key, n))
         if parts:
-            yield from rows()
+            yield from rows(*_merged(parts))
 
     return docs.select("text", "training").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
