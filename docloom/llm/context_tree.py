@@ -210,7 +210,10 @@ def _counts(docs: DataFrame, room: int = 4_000_000) -> DataFrame:
 
 
 class Table:
-    """A fixed number of keys with a value each, looked up in whole arrays."""
+    """A fixed number of keys with a value each, looked up in whole arrays.
+
+    Of keys that compete for a slot the last one gets it, so put the commonest last.
+    """
 
     def __init__(self, key: np.ndarray, value: np.ndarray):
         self.shift = np.uint64(64 - max(4, (2 * len(key)).bit_length()))
@@ -280,7 +283,7 @@ def score_texts(docs: DataFrame, training: F.Column, common: int = COMMON) -> Da
     scores = _gram_scores(counts.where("key >= 0").withColumnRenamed("key", "gram"))
     table = settle(counts.where("key < 0 and n > 0").select("key", "n", F.col("n").cast("double").alias("found"))
                    .unionByName(scores.select(F.col("gram").alias("key"), "n", F.col("score").alias("found"))))
-    near = table.where(F.col("n") >= least).select("key", "found").toArrow()
+    near = table.where(F.col("n") >= least).toArrow().sort_by("n")
     shared = spark.sparkContext.broadcast((near.column("key").to_numpy(), near.column("found").to_numpy()))
 
     def split(batches):
