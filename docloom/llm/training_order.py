@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 import uuid
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -50,7 +51,7 @@ def _ranks(path: str | None) -> dict[bytes, int]:
 
 
 def write_training_order(docs: DataFrame, folder: str, length: int = 1024, per_shard: int = 4096, key: int = 1,
-                         ranks_path: str | None = None) -> DataFrame:
+                         ranks_path: str | None = None, passes: int = 2) -> DataFrame:
     """Tokenize all texts, pack them into sequences and write these to shards under ``folder``.
 
     ``docs`` needs ``doc_id`` and ``text``; ``folder`` must be shared storage.
@@ -62,6 +63,8 @@ def write_training_order(docs: DataFrame, folder: str, length: int = 1024, per_s
     empty texts are only an end.  Rows that repeat a doc_id are all written.
     A lost task writes its shard again under another name and then moves it, so
     readers never see half a shard.
+    Shards are written in ``passes`` parts, one after the other.  Each part drops its
+    shuffled copies at its end, so disks hold those of one part at a time.
     """
     spark = docs.sparkSession
     ranks = _ranks(ranks_path)
@@ -124,7 +127,6 @@ def write_training_order(docs: DataFrame, folder: str, length: int = 1024, per_s
 
     cut = (packed.join(F.broadcast(starts.select("cell", "first")), "cell")
            .withColumn("slot", slot(F.col("first") + F.col("inside"))).withColumn("shard", F.expr(f"slot div {per_shard}")))
-    placed = cut.repartitionByRange("shard").sortWithinPartitions("slot")
     fill = np.full(1, end, "<u2").tobytes()
 
     def write(batches):
@@ -151,8 +153,18 @@ def write_training_order(docs: DataFrame, folder: str, length: int = 1024, per_s
                 ["slot", "shard", "byte_offset", "doc_ids", "n_tokens"])
         close()
 
-    return settle(placed.select("slot", "shard", "doc_ids", "ids").mapInArrow(
-        write, "slot long, shard long, byte_offset long, doc_ids array<long>, n_tokens long"))
+    parts = []
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        for part in range(passes):
+            placed = cut.where(F.col("shard") % passes == part).repartitionByRange("shard").sortWithinPartitions("slot")
+            parts.append(settle(placed.select("slot", "shard", "doc_ids", "ids").mapInArrow(
+                write, "slot long, shard long, byte_offset long, doc_ids array<long>, n_tokens long")))
+    finally:
+        spark.conf.set(setting, before)
+    return reduce(DataFrame.unionAll, parts)
 
 
 def read_slots(folder: str, first: int, count: int, length: int = 1024, per_shard: int = 4096) -> np.ndarray:

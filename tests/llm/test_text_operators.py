@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 import re
+import time
 from collections import Counter
+from contextlib import suppress
 from functools import cache
 from math import exp, lgamma, log, log10, pi
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -264,6 +267,34 @@ def test_training_order_round_trip(spark, docs, texts, tmp_path):
     assert re.fullmatch(r"shard-\d{8}\.bin", sorted(p.name for p in (tmp_path / "order").glob("shard*.bin"))[0])
 
 
+def test_training_order_drops_its_shuffled_copies(spark, docs, tmp_path):
+    pytest.importorskip("tiktoken")
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("no tokenizer files")
+    disks = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+
+    def shuffled() -> dict[str, int]:
+        sizes = {}
+        for path in (p for d in disks for p in Path(d).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):  # Spark deletes files in the background
+                sizes[str(path)] = path.stat().st_size
+        return sizes
+
+    written, found = [], []
+    for passes in (1, 3):
+        before, folder = shuffled(), str(tmp_path / f"order{passes}")
+        index = write_training_order(docs, folder, length=64, per_shard=16, passes=passes).toPandas().sort_values("slot")
+        found.append(index.astype({"doc_ids": str}).to_dict("records"))
+        written.append(read_slots(folder, 0, len(index), 64, 16))
+        left = lambda old=before: sum(n for p, n in shuffled().items() if p not in old)
+        for _ in range(50):
+            if left() < written[-1].nbytes / 20:
+                break
+            time.sleep(0.2)
+        assert left() < written[-1].nbytes / 20
+    assert found[0] == found[1] and (written[0] == written[1]).all()
+
+
 def test_repeated_ids_lose_no_unique_text(spark):
     shared, own = "\n".join(f"shared line {k}" for k in range(4)), "\n".join(f"own line {k}" for k in range(4))
     docs = spark.createDataFrame([(1, shared), (5, shared), (5, own), (None, shared)], "doc_id long, text string")
